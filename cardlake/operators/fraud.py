@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import nulls_last_key, seconds_between
 from cardlake.operators.asof import city_at, expired, owner_at
-from cardlake.operators.sequences import DEFAULT_BUCKET_SECONDS, epoch_seconds, neighbours
+from cardlake.operators.sequences import DEFAULT_BUCKET_SECONDS, epoch_seconds, join_null_safe, neighbours
 from cardlake.schemas import REPORT_COLUMNS
 
 CITY_HOP_SECONDS = 3600
@@ -235,7 +235,7 @@ def sequence_first_hits(
         .groupBy("card_num", "report_dt", "_hb")
         .agg(F.min("_dist").alias("_dist"))
     )
-    region = facts.join(touched, ["card_num", "_hb"], "inner").where(F.col("load_date") <= F.col("report_dt"))
+    region = join_null_safe(facts, touched, ["card_num", "_hb"]).where(F.col("load_date") <= F.col("report_dt"))
     part = ["report_dt", "card_num"]
     hop = city_hop_candidates(region, partition_by=part, bucket_seconds=bucket_seconds)
     hop_hits = hop.where((F.col("_dist") <= 1) & city_hop_flag("span")).select(

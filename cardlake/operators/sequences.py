@@ -40,6 +40,16 @@ def epoch_seconds(ts: str | Column) -> Column:
     return seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL key is a group too)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def neighbours(
     df: DataFrame,
     partition_by: list[str],
@@ -99,7 +109,7 @@ def neighbours(
         after = F.flatten(F.collect_list("_head").over(ws.rowsBetween(1, leads)))
         summary = summary.withColumn("_after", F.slice(after, 1, leads))
         cols.append("_after")
-    joined = x.join(summary.select(*cols), keys, "inner")
+    joined = join_null_safe(x, summary.select(*cols), keys)
 
     out = joined
     for k in range(1, lags + 1):
