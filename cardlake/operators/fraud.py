@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import nulls_last_key, seconds_between
 from cardlake.operators.asof import city_at, expired, owner_at
-from cardlake.operators.sequences import DEFAULT_BUCKET_SECONDS, epoch_seconds, join_null_safe, neighbours
+from cardlake.operators.sequences import DEFAULT_BUCKET_SECONDS, epoch_seconds, group_keys, neighbours
 from cardlake.schemas import REPORT_COLUMNS
 
 CITY_HOP_SECONDS = 3600
@@ -207,10 +207,29 @@ def amount_probing(facts: DataFrame, cards, accounts, clients, bucket_seconds=DE
     return with_owner_report(hits, cards, accounts, clients, "4")
 
 
+def sequence_candidates(
+    facts_city: DataFrame,
+    partition_by: list[str] | None = None,
+    bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Facts with the three previous and the next fact: what rules 3 and 4 read."""
+    return neighbours(
+        facts_city,
+        partition_by or ["card_num"],
+        SEQUENCE_ORDER,
+        "trans_date",
+        ["trans_date", "city", "oper_result", "amt", "trans_id"],
+        lags=PROBING_REJECTS,
+        leads=1,
+        bucket_seconds=bucket_seconds,
+    )
+
+
 def sequence_first_hits(
     facts_city: DataFrame,
     horizon_seconds: int = CITY_HOP_SECONDS,
     bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS,
+    only_date=None,
 ) -> DataFrame:
     """For each type 3 or 4 hit, the first load date at which it is found.
 
@@ -222,31 +241,38 @@ def sequence_first_hits(
     D.  No rule looks further than ``horizon_seconds`` from the judged row, so
     a fact's verdict can change on D only if a fact loaded on D lies within
     that horizon; the rows needed to judge it lie within twice the horizon.
-    Facts are matched to those regions through hour buckets (an equi-join),
-    and each region is windowed per (D, card).  Returns ``event_type``,
+    Facts are matched to those regions through buckets of ``horizon_seconds``
+    (an equi-join), and each region is windowed per (D, card).  Both rules are
+    judged in the same window pass.  ``only_date`` judges a single load date
+    (the daily increment); its hits may include ones found before, which the
+    caller removes against the stored report.  Returns ``event_type``,
     ``trans_id``, ``card_num``, ``trans_date`` and ``report_dt``.
     """
     hb = F.floor(epoch_seconds("trans_date") / F.lit(horizon_seconds))
-    facts = facts_city.withColumn("_hb", hb)
-    seeds = facts.select("card_num", F.col("load_date").alias("report_dt"), "_hb").distinct()
+    facts, card_key = group_keys(facts_city.withColumn("_hb", hb), ["card_num"], prefix="_c")
+    seeds = facts.select(*card_key, F.col("load_date").alias("report_dt"), "_hb")
+    if only_date is not None:
+        seeds = seeds.where(F.col("report_dt") == F.lit(only_date).cast("date"))
+    seeds = seeds.distinct()
     touched = (
-        seeds.select("card_num", "report_dt", "_hb", F.explode(F.sequence(F.lit(-2), F.lit(2))).alias("_off"))
-        .select("card_num", "report_dt", (F.col("_hb") + F.col("_off")).alias("_hb"), F.abs("_off").alias("_dist"))
-        .groupBy("card_num", "report_dt", "_hb")
+        seeds.select(*card_key, "report_dt", "_hb", F.explode(F.sequence(F.lit(-2), F.lit(2))).alias("_off"))
+        .select(*card_key, "report_dt", (F.col("_hb") + F.col("_off")).alias("_hb"), F.abs("_off").alias("_dist"))
+        .groupBy(*card_key, "report_dt", "_hb")
         .agg(F.min("_dist").alias("_dist"))
     )
-    region = join_null_safe(facts, touched, ["card_num", "_hb"]).where(F.col("load_date") <= F.col("report_dt"))
-    part = ["report_dt", "card_num"]
-    hop = city_hop_candidates(region, partition_by=part, bucket_seconds=bucket_seconds)
-    hop_hits = hop.where((F.col("_dist") <= 1) & city_hop_flag("span")).select(
-        F.lit("3").alias("event_type"), "trans_id", "card_num", "trans_date", "report_dt"
-    )
-    probe = probing_candidates(region, partition_by=part, bucket_seconds=bucket_seconds)
-    probe_hits = probe.where((F.col("_dist") <= 1) & amount_probing_flag()).select(
-        F.lit("4").alias("event_type"), "trans_id", "card_num", "trans_date", "report_dt"
+    region = facts.join(touched, [*card_key, "_hb"], "inner").where(F.col("load_date") <= F.col("report_dt"))
+    region = region.drop(*card_key)
+    seq = sequence_candidates(region, partition_by=["report_dt", "card_num"], bucket_seconds=bucket_seconds)
+    core = F.col("_dist") <= 1
+    kinds = F.filter(
+        F.array(
+            F.when(city_hop_flag("span"), F.lit("3")),
+            F.when(amount_probing_flag(), F.lit("4")),
+        ),
+        lambda k: k.isNotNull(),
     )
-    both = hop_hits.unionByName(probe_hits)
-    first = both.groupBy("event_type", "trans_id").agg(
+    hits = seq.where(core).select("trans_id", "card_num", "trans_date", "report_dt", F.explode(kinds).alias("event_type"))
+    first = hits.groupBy("event_type", "trans_id").agg(
         F.min(F.struct("report_dt", "card_num", "trans_date")).alias("f")
     )
     return first.select("event_type", "trans_id", "f.card_num", "f.trans_date", "f.report_dt")

@@ -276,6 +276,27 @@ def apply_snapshot(
     same snapshot twice gives the same history, so a replayed date is a no-op.
     Returns all versions.
     """
+    if history is None:
+        return apply_to_open(None, snapshot, dim, snapshot_date, nonempty)
+    history = history.select(*dim.history_columns)
+    closed = history.where(F.col("effective_to") != end_of_time())
+    return closed.unionByName(apply_to_open(open_versions(history), snapshot, dim, snapshot_date, nonempty))
+
+
+def apply_to_open(
+    current: DataFrame | None,
+    snapshot: DataFrame,
+    dim: Dimension,
+    snapshot_date,
+    nonempty: bool | None = None,
+) -> DataFrame:
+    """Apply one snapshot to the open versions only.
+
+    Closed versions never change, so a stored history can keep them in an
+    append-only table and rewrite only the open ones.  Returns the versions
+    that replace ``current``: the open versions afterwards plus the versions
+    this snapshot closed.
+    """
     if nonempty is None:
         nonempty = not snapshot.isEmpty()
     d = midnight(F.lit(snapshot_date).cast("date"))
@@ -288,19 +309,15 @@ def apply_snapshot(
         snap = snap.select(dim.key, F.struct(*dim.attributes).alias("new"), "create_dt", "update_dt")
     else:
         snap = snap.select(dim.key, F.struct(*dim.attributes).alias("new"))
-    if history is None:
-        history = snapshot.sparkSession.createDataFrame(
-            [], snapshot.select(dim.key, *dim.attributes).schema
-        ).select(
+    if current is None:
+        current = snapshot.sparkSession.createDataFrame([], snapshot.select(dim.key, *dim.attributes).schema).select(
             dim.key,
             *dim.attributes,
             F.lit(None).cast("timestamp_ntz").alias("effective_from"),
             F.lit(None).cast("timestamp_ntz").alias("effective_to"),
             F.lit(None).cast("string").alias("deleted_flg"),
         )
-    history = history.select(*dim.history_columns)
-    closed = history.where(F.col("effective_to") != end_of_time())
-    current = open_versions(history).select(
+    current = current.select(
         dim.key,
         F.struct(*dim.attributes).alias("old"),
         F.col("effective_from").alias("f"),
@@ -350,8 +367,7 @@ def apply_snapshot(
         .otherwise(keep)
     )
     changed = joined.select(dim.key, F.explode(outcome).alias("v")).select(dim.key, "v.*")
-    changed = changed.select(dim.key, "attrs.*", "effective_from", "effective_to", "deleted_flg")
-    return closed.unionByName(changed)
+    return changed.select(dim.key, "attrs.*", "effective_from", "effective_to", "deleted_flg")
 
 
 def _version(attrs: Column, start: Column, end: Column, flag) -> Column:

@@ -40,14 +40,19 @@ def epoch_seconds(ts: str | Column) -> Column:
     return seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL (a NULL key is a group too)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+def group_keys(df: DataFrame, columns: list[str], prefix: str = "_g") -> tuple[DataFrame, list[str]]:
+    """Non-null stand-ins for grouping columns, so a NULL key is a group too.
+
+    Each column becomes its text (NULL as empty) plus a NULL flag.  Windows
+    and joins on the stand-ins use plain equality, so a join on them lines up
+    with the hash partitioning of a window on them and needs no re-shuffle.
+    """
+    names: list[str] = []
+    for i, c in enumerate(columns):
+        df = df.withColumn(f"{prefix}{i}", F.coalesce(F.col(c).cast("string"), F.lit("")))
+        df = df.withColumn(f"{prefix}n{i}", F.col(c).isNull())
+        names += [f"{prefix}{i}", f"{prefix}n{i}"]
+    return df, names
 
 
 def neighbours(
@@ -77,8 +82,9 @@ def neighbours(
             out = out.withColumn(f"next_{k}", F.lead(rec, k).over(w))
         return out
 
-    keys = [*partition_by, "_bucket"]
-    x = df.withColumn("_bucket", F.floor(epoch_seconds(time_col) / F.lit(bucket_seconds))).withColumn("_rec", rec)
+    x, group = group_keys(df, partition_by)
+    keys = [*group, "_bucket"]
+    x = x.withColumn("_bucket", F.floor(epoch_seconds(time_col) / F.lit(bucket_seconds))).withColumn("_rec", rec)
     w = Window.partitionBy(*keys).orderBy(*order_by)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     x = x.withColumn("_pos", F.row_number().over(w)).withColumn("_cnt", F.count(F.lit(1)).over(whole).cast("int"))
@@ -99,7 +105,7 @@ def neighbours(
         F.transform("_tail", lambda e: e["_rec"]).alias("_tail"),
         F.transform("_head", lambda e: e["_rec"]).alias("_head"),
     )
-    ws = Window.partitionBy(*partition_by).orderBy("_bucket")
+    ws = Window.partitionBy(*group).orderBy("_bucket")
     cols = [*keys]
     if lags:
         before = F.flatten(F.collect_list("_tail").over(ws.rowsBetween(-lags, -1)))
@@ -109,7 +115,7 @@ def neighbours(
         after = F.flatten(F.collect_list("_head").over(ws.rowsBetween(1, leads)))
         summary = summary.withColumn("_after", F.slice(after, 1, leads))
         cols.append("_after")
-    joined = join_null_safe(x, summary.select(*cols), keys)
+    joined = x.join(summary.select(*cols), keys, "inner")
 
     out = joined
     for k in range(1, lags + 1):
@@ -120,6 +126,6 @@ def neighbours(
         out = out.withColumn(
             f"next_{k}", F.when(F.col("_pos") + k <= F.col("_cnt"), F.col(f"_lead_{k}")).otherwise(from_after)
         )
-    helpers = ["_bucket", "_rec", "_pos", "_cnt", "_before", "_after"]
+    helpers = [*group, "_bucket", "_rec", "_pos", "_cnt", "_before", "_after"]
     helpers += [f"_lag_{k}" for k in range(1, lags + 1)] + [f"_lead_{k}" for k in range(1, leads + 1)]
     return out.drop(*[h for h in helpers if h in out.columns])

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions import START_MARK, midnight, start_mark
+from cardlake.functions import START_MARK
 from cardlake.operators import staging
+from cardlake.plans.audit import marks_of
 from cardlake.plans.inputs import Inputs
 from cardlake.schemas import COLUMN_WIDTHS, FACT_COLUMNS, TXN_COLUMNS
 
@@ -249,23 +250,7 @@ WIDTH_CONFORMANCE_CHECK_SQL = _width_sql()
 
 def load_marks(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: the seed mark plus one mark per business date loaded."""
-    inputs = Inputs(spark, folder)
-    sources = {
-        "transactions": inputs.lines.select("business_date"),
-        "terminals": inputs.terminal_rows.select("business_date"),
-        "passport_blacklist": inputs.blacklist_rows.select("business_date"),
-        "clients": inputs.client_extracts.select(F.col("extract_date").alias("business_date")),
-        "accounts": inputs.account_extracts.select(F.col("extract_date").alias("business_date")),
-        "cards": inputs.card_extracts.select(F.col("extract_date").alias("business_date")),
-    }
-    marks = None
-    for feed, dates in sources.items():
-        m = dates.where(F.col("business_date").isNotNull()).distinct().select(
-            F.lit(feed).alias("feed"), midnight("business_date").alias("mark_dt")
-        )
-        marks = m if marks is None else marks.unionByName(m)
-    seeds = spark.createDataFrame([(f,) for f in sources], "feed string").select("feed", start_mark().alias("mark_dt"))
-    return seeds.unionByName(marks)
+    return marks_of(Inputs(spark, folder))
 
 
 LOAD_MARKS_SQL = f"""
