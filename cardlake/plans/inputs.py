@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cardlake.operators import facts as facts_ops
 from cardlake.operators import history as hist
 from cardlake.operators import staging
+from cardlake.plans.workspace import checkpoint_folder
 from cardlake.sources import feeds
 
 
@@ -85,6 +86,18 @@ class Inputs:
     def terminals(self) -> DataFrame:
         return hist.build_history(self.terminal_rows, hist.TERMINALS, "business_date")
 
+    def materialize(self, *names: str) -> Inputs:
+        """Compute the named inputs once and keep them in the checkpoint folder.
+
+        For jobs that reuse an input across many separate Spark jobs (a loop
+        over dates); the checkpoint also cuts the lineage, so a lost executor
+        recomputes from the stored copy rather than from the raw feeds.
+        """
+        checkpoint_folder(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     def history(self, name: str) -> DataFrame:
         return {
             "clients": self.clients,
