@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import nulls_last_key, seconds_between
 from cardlake.operators.asof import city_at, expired, owner_at
 from cardlake.operators.sequences import DEFAULT_BUCKET_SECONDS, epoch_seconds, group_keys, neighbours
+from cardlake.checkpoints import checkpoint_folder
 from cardlake.schemas import REPORT_COLUMNS
 
 CITY_HOP_SECONDS = 3600
@@ -211,20 +212,42 @@ def sequence_candidates(
     facts_city: DataFrame,
     partition_by: list[str] | None = None,
     bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS,
+    carry_load_date: bool = False,
 ) -> DataFrame:
     """Facts with the three previous and the next fact: what rules 3 and 4 read."""
+    carry = ["trans_date", "city", "oper_result", "amt", "trans_id"]
+    if carry_load_date:
+        carry.append("load_date")
     return neighbours(
         facts_city,
         partition_by or ["card_num"],
         SEQUENCE_ORDER,
         "trans_date",
-        ["trans_date", "city", "oper_result", "amt", "trans_id"],
+        carry,
         lags=PROBING_REJECTS,
         leads=1,
         bucket_seconds=bucket_seconds,
     )
 
 
+def _hit_kinds() -> Column:
+    """The sequence rules a row meets, as an array of event types."""
+    return F.filter(
+        F.array(F.when(city_hop_flag("span"), F.lit("3")), F.when(amount_probing_flag(), F.lit("4"))),
+        lambda k: k.isNotNull(),
+    )
+
+
+def _hour_bucket(horizon_seconds: int) -> Column:
+    return F.floor(epoch_seconds("trans_date") / F.lit(horizon_seconds))
+
+
+def _spread(df: DataFrame, cols: list[str], reach: int, bucket: str = "_hb") -> DataFrame:
+    """Each row repeated for the buckets ``bucket - reach .. bucket + reach``, deduplicated."""
+    out = df.select(*cols, bucket, F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("_off"))
+    return out.select(*cols, (F.col(bucket) + F.col("_off")).alias(bucket)).distinct()
+
+
 def sequence_first_hits(
     facts_city: DataFrame,
     horizon_seconds: int = CITY_HOP_SECONDS,
@@ -236,48 +259,102 @@ def sequence_first_hits(
     The report runs the sequence rules after each business date D over the
     facts loaded through D, so a hit can first appear after its own date: the
     next transaction of a card arrives the following day, or a late file fills
-    a gap.  Rather than rescanning all facts once per date, each date D is
-    judged only where it changed something: around the facts first loaded on
-    D.  No rule looks further than ``horizon_seconds`` from the judged row, so
-    a fact's verdict can change on D only if a fact loaded on D lies within
-    that horizon; the rows needed to judge it lie within twice the horizon.
-    Facts are matched to those regions through buckets of ``horizon_seconds``
-    (an equi-join), and each region is windowed per (D, card).  Both rules are
-    judged in the same window pass.  ``only_date`` judges a single load date
-    (the daily increment); its hits may include ones found before, which the
-    caller removes against the stored report.  Returns ``event_type``,
-    ``trans_id``, ``card_num``, ``trans_date`` and ``report_dt``.
+    a gap.  No rule looks further than ``horizon_seconds`` from the judged fact.
+
+    A fact is *settled* when every neighbour the rules read that lies within
+    the horizon was loaded no later than the fact itself: then the facts
+    loaded through its own date already show it the same neighbours as all
+    facts do, so one pass over all facts decides it, reported on its own load
+    date.  The few other facts (next to a later day's first transactions or
+    to a late file) are judged again at each load date of a fact within their
+    horizon, over just the facts loaded by then within one horizon bucket of
+    them.  Returns ``event_type``, ``trans_id``, ``card_num``, ``trans_date``
+    and ``report_dt``.
+
+    ``only_date`` judges a single load date instead (the daily increment):
+    every fact whose verdict that date can change, i.e. every fact within the
+    horizon of a fact first loaded on it.  Its hits may include ones found
+    before, which the caller removes against the stored report.
     """
-    hb = F.floor(epoch_seconds("trans_date") / F.lit(horizon_seconds))
-    facts, card_key = group_keys(facts_city.withColumn("_hb", hb), ["card_num"], prefix="_c")
-    seeds = facts.select(*card_key, F.col("load_date").alias("report_dt"), "_hb")
     if only_date is not None:
-        seeds = seeds.where(F.col("report_dt") == F.lit(only_date).cast("date"))
-    seeds = seeds.distinct()
-    touched = (
-        seeds.select(*card_key, "report_dt", "_hb", F.explode(F.sequence(F.lit(-2), F.lit(2))).alias("_off"))
-        .select(*card_key, "report_dt", (F.col("_hb") + F.col("_off")).alias("_hb"), F.abs("_off").alias("_dist"))
-        .groupBy(*card_key, "report_dt", "_hb")
-        .agg(F.min("_dist").alias("_dist"))
+        return _hits_around_date(facts_city, only_date, horizon_seconds, bucket_seconds)
+    seq = sequence_candidates(facts_city, bucket_seconds=bucket_seconds, carry_load_date=True)
+
+    def late_within_horizon(p: Column) -> Column:
+        near = F.abs(seconds_between(p["trans_date"], F.col("trans_date"))) <= horizon_seconds
+        return F.coalesce(p.isNotNull() & near & (p["load_date"] > F.col("load_date")), F.lit(False))
+
+    unsettled = (
+        late_within_horizon(F.col("prev_1"))
+        | late_within_horizon(F.col("prev_2"))
+        | late_within_horizon(F.col("prev_3"))
+        | late_within_horizon(F.col("next_1"))
     )
-    region = facts.join(touched, [*card_key, "_hb"], "inner").where(F.col("load_date") <= F.col("report_dt"))
-    region = region.drop(*card_key)
-    seq = sequence_candidates(region, partition_by=["report_dt", "card_num"], bucket_seconds=bucket_seconds)
-    core = F.col("_dist") <= 1
-    kinds = F.filter(
-        F.array(
-            F.when(city_hop_flag("span"), F.lit("3")),
-            F.when(amount_probing_flag(), F.lit("4")),
-        ),
-        lambda k: k.isNotNull(),
+    # The one full pass feeds three branches; keeping its few columns in the
+    # checkpoint folder computes it once and cuts the lineage there.
+    checkpoint_folder(facts_city.sparkSession)
+    seq = seq.select(
+        "trans_id", "card_num", "trans_date", "load_date", unsettled.alias("_unsettled"), _hit_kinds().alias("_kinds")
+    ).checkpoint(eager=True)
+    settled = seq.where(~F.col("_unsettled")).select(
+        F.explode("_kinds").alias("event_type"),
+        "trans_id",
+        "card_num",
+        "trans_date",
+        F.col("load_date").alias("report_dt"),
+    )
+
+    facts, card_key = group_keys(facts_city.withColumn("_hb", _hour_bucket(horizon_seconds)), ["card_num"], prefix="_c")
+    pending = seq.where("_unsettled").select("trans_id", F.lit(True).alias("_judge"))
+    pending_buckets = (
+        facts.join(pending, "trans_id", "left_semi").select(*card_key, "_hb").distinct()
+    )
+    # The load dates at which a pending fact's verdict can change: those of the
+    # facts within one bucket of it (its own load date among them).  Each
+    # neighbouring bucket keeps the pending bucket it came from, so the join
+    # stays an equi-join on (card, bucket).
+    around = pending_buckets.select(
+        *card_key,
+        F.col("_hb").alias("_core"),
+        F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("_off"),
+    ).select(*card_key, "_core", (F.col("_core") + F.col("_off")).alias("_hb"))
+    judged_at = (
+        around.join(
+            facts.select(*card_key, "_hb", F.col("load_date").alias("report_dt")).distinct(), [*card_key, "_hb"], "inner"
+        )
+        .select(*card_key, "report_dt", F.col("_core").alias("_hb"))
+        .distinct()
     )
-    hits = seq.where(core).select("trans_id", "card_num", "trans_date", "report_dt", F.explode(kinds).alias("event_type"))
-    first = hits.groupBy("event_type", "trans_id").agg(
+    region_buckets = _spread(judged_at, [*card_key, "report_dt"], 1)
+    region = facts.join(region_buckets, [*card_key, "_hb"], "inner").where(F.col("load_date") <= F.col("report_dt"))
+    region = region.join(pending, "trans_id", "left").drop(*card_key)
+    reseq = sequence_candidates(region, partition_by=["report_dt", "card_num"], bucket_seconds=bucket_seconds)
+    redone = reseq.where(F.coalesce(F.col("_judge"), F.lit(False))).select(
+        F.explode(_hit_kinds()).alias("event_type"), "trans_id", "card_num", "trans_date", "report_dt"
+    )
+    both = settled.unionByName(redone)
+    first = both.groupBy("event_type", "trans_id").agg(
         F.min(F.struct("report_dt", "card_num", "trans_date")).alias("f")
     )
     return first.select("event_type", "trans_id", "f.card_num", "f.trans_date", "f.report_dt")
 
 
+def _hits_around_date(facts_city: DataFrame, only_date, horizon_seconds: int, bucket_seconds) -> DataFrame:
+    """Sequence hits on one load date among the facts within the horizon of that date's new facts."""
+    facts, card_key = group_keys(facts_city.withColumn("_hb", _hour_bucket(horizon_seconds)), ["card_num"], prefix="_c")
+    facts = facts.where(F.col("load_date") <= F.lit(only_date).cast("date"))
+    seeds = facts.where(F.col("load_date") == F.lit(only_date).cast("date")).select(*card_key, "_hb").distinct()
+    core = _spread(seeds, card_key, 1).withColumn("_core", F.lit(True))
+    region_buckets = _spread(seeds, card_key, 2)
+    region = facts.join(region_buckets, [*card_key, "_hb"], "inner")
+    region = region.join(core, [*card_key, "_hb"], "left").drop(*card_key)
+    seq = sequence_candidates(region, bucket_seconds=bucket_seconds)
+    hits = seq.where(F.coalesce(F.col("_core"), F.lit(False))).select(
+        F.explode(_hit_kinds()).alias("event_type"), "trans_id", "card_num", "trans_date"
+    )
+    return hits.withColumn("report_dt", F.lit(only_date).cast("date"))
+
+
 def report_rows(
     owned_lines: DataFrame,
     blacklist: DataFrame,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cardlake.operators import facts as facts_ops
 from cardlake.operators import history as hist
 from cardlake.operators import staging
-from cardlake.plans.workspace import checkpoint_folder
+from cardlake.checkpoints import checkpoint_folder
 from cardlake.sources import feeds
 
 

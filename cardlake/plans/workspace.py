@@ -1,30 +1,14 @@
-"""Where jobs keep the tables they write for themselves.
-
-Jobs that build a warehouse as part of a query write it below the session's
-checkpoint folder (``spark.checkpoint.dir``), which on a cluster is shared by
-every executor.  Only in local mode, when no folder is set, does the library
-choose a temporary one itself.
-"""
+"""Where jobs keep the tables they write for themselves: below the checkpoint folder."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from cardlake.checkpoints import checkpoint_folder
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    folder = spark.sparkContext.getCheckpointDir()
-    if folder is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        folder = tempfile.mkdtemp(prefix="cardlake-checkpoints-")
-        spark.sparkContext.setCheckpointDir(folder)
-        folder = spark.sparkContext.getCheckpointDir()
-    return folder
+__all__ = ["checkpoint_folder", "new_folder"]
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
