@@ -31,62 +31,79 @@ SUCCESS = "SUCCESS"
 SEQUENCE_ORDER = ["trans_date", "trans_id"]
 
 
-def _first_hit_per_transaction(hits: DataFrame, event_type: str) -> DataFrame:
-    """One report row per ``trans_id``: its earliest hitting date and line there."""
+def lines_with_owner(typed_lines: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Staged lines with the card's owner as it stood at each line's time."""
+    return owner_at(typed_lines, cards, accounts, clients)
+
+
+def line_hits(
+    owned_lines: DataFrame,
+    blacklist: DataFrame,
+    types: tuple[str, ...] = ("1", "2"),
+    respect_entry_dt: bool = False,
+    through_day: bool = False,
+) -> DataFrame:
+    """Type 1 and 2 report rows from staged lines that carry their owner, in one pass.
+
+    Type 1: the owner's passport has expired at the line's time, or it is
+    blacklisted by a workbook loaded on or before the line's business date.
+    Type 2: the card's account had ended at the line's time.
+    ``respect_entry_dt`` counts a listing only from its entry date (NULL entry
+    dates always count); ``through_day`` keeps documents valid through their
+    last day.  Each (type, trans_id) is reported once, from its earliest
+    hitting date and line.
+    """
+    bl = blacklist.select(
+        F.col("passport_num").alias("_bl_passport"),
+        F.col("load_date").alias("_bl_load"),
+        F.col("entry_dt").alias("_bl_entry"),
+    )
+    x = owned_lines
+    if "1" in types:
+        cond = (F.col("passport_num") == F.col("_bl_passport")) & (F.col("_bl_load") <= F.col("business_date"))
+        if respect_entry_dt:
+            cond = cond & (F.col("_bl_entry").isNull() | (F.col("_bl_entry") <= F.to_date("trans_date")))
+        x = x.join(bl, cond, "left")
+    flags = {
+        "1": lambda: expired("passport_valid_to", "trans_date", through_day) | F.col("_bl_passport").isNotNull(),
+        "2": lambda: expired("valid_to", "trans_date", through_day),
+    }
+    kinds = F.filter(F.array(*[F.when(flags[t](), F.lit(t)) for t in types]), lambda k: k.isNotNull())
+    hits = x.select("*", F.explode(kinds).alias("event_type"))
     order_key = F.struct(
         "business_date",
         "transaction_date",
         *nulls_last_key("amount", "card_num", "oper_type", "oper_result", "terminal"),
     )
     value = F.struct("trans_date", "passport_num", "fio", "phone", "business_date")
-    best = hits.groupBy("trans_id").agg(F.min(F.struct(order_key.alias("k"), value.alias("v"))).alias("b"))
+    best = hits.groupBy("event_type", "trans_id").agg(
+        F.min(F.struct(order_key.alias("k"), value.alias("v"))).alias("b")
+    )
     return best.select(
         "trans_id",
         F.col("b.v.trans_date").alias("event_dt"),
         F.col("b.v.passport_num").alias("passport"),
         F.col("b.v.fio").alias("fio"),
         F.col("b.v.phone").alias("phone"),
-        F.lit(event_type).alias("event_type"),
+        "event_type",
         F.col("b.v.business_date").alias("report_dt"),
     )
 
 
-def lines_with_owner(typed_lines: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
-    """Staged lines with the card's owner as it stood at each line's time."""
-    return owner_at(typed_lines, cards, accounts, clients)
-
-
 def bad_passport(
     owned_lines: DataFrame,
     blacklist: DataFrame,
     respect_entry_dt: bool = False,
     through_day: bool = False,
 ) -> DataFrame:
-    """Type 1 report rows from staged lines that carry their owner.
-
-    A line hits when the owner's passport has expired at the line's time or is
-    blacklisted by a workbook loaded on or before the line's business date.
-    ``respect_entry_dt`` counts a listing only from its entry date (NULL entry
-    dates always count); ``through_day`` keeps a passport valid through its
-    last day.
-    """
-    bl = blacklist.select(
-        F.col("passport_num").alias("_bl_passport"),
-        F.col("load_date").alias("_bl_load"),
-        F.col("entry_dt").alias("_bl_entry"),
-    )
-    cond = (F.col("passport_num") == F.col("_bl_passport")) & (F.col("_bl_load") <= F.col("business_date"))
-    if respect_entry_dt:
-        cond = cond & (F.col("_bl_entry").isNull() | (F.col("_bl_entry") <= F.to_date("trans_date")))
-    x = owned_lines.join(bl, cond, "left")
-    hit = expired("passport_valid_to", "trans_date", through_day) | F.col("_bl_passport").isNotNull()
-    return _first_hit_per_transaction(x.where(hit), "1")
+    """Type 1 report rows: an expired or blacklisted passport (see ``line_hits``)."""
+    return line_hits(owned_lines, blacklist, ("1",), respect_entry_dt, through_day)
 
 
 def expired_account(owned_lines: DataFrame, through_day: bool = False) -> DataFrame:
     """Type 2 report rows: the card's account had ended at the line's time."""
-    hit = expired("valid_to", "trans_date", through_day)
-    return _first_hit_per_transaction(owned_lines.where(hit), "2")
+    empty = owned_lines.sparkSession.createDataFrame([], "passport_num string, load_date date, entry_dt date")
+    return line_hits(owned_lines, empty, ("2",), through_day=through_day)
 
 
 def facts_with_city(facts: DataFrame, terminals: DataFrame) -> DataFrame:
@@ -293,9 +310,8 @@ def sequence_first_hits(
     # The one full pass feeds three branches; keeping its few columns in the
     # checkpoint folder computes it once and cuts the lineage there.
     checkpoint_folder(facts_city.sparkSession)
-    seq = seq.select(
-        "trans_id", "card_num", "trans_date", "load_date", unsettled.alias("_unsettled"), _hit_kinds().alias("_kinds")
-    ).checkpoint(eager=True)
+    fact_cols = ["trans_id", "card_num", "trans_date", "load_date", "city", "oper_result", "amt"]
+    seq = seq.select(*fact_cols, unsettled.alias("_unsettled"), _hit_kinds().alias("_kinds")).checkpoint(eager=True)
     settled = seq.where(~F.col("_unsettled")).select(
         F.explode("_kinds").alias("event_type"),
         "trans_id",
@@ -304,11 +320,9 @@ def sequence_first_hits(
         F.col("load_date").alias("report_dt"),
     )
 
-    facts, card_key = group_keys(facts_city.withColumn("_hb", _hour_bucket(horizon_seconds)), ["card_num"], prefix="_c")
-    pending = seq.where("_unsettled").select("trans_id", F.lit(True).alias("_judge"))
-    pending_buckets = (
-        facts.join(pending, "trans_id", "left_semi").select(*card_key, "_hb").distinct()
-    )
+    facts, card_key = group_keys(seq.withColumn("_hb", _hour_bucket(horizon_seconds)), ["card_num"], prefix="_c")
+    pending = facts.where("_unsettled")
+    pending_buckets = pending.select(*card_key, "_hb").distinct()
     # The load dates at which a pending fact's verdict can change: those of the
     # facts within one bucket of it (its own load date among them).  Each
     # neighbouring bucket keeps the pending bucket it came from, so the join
@@ -327,9 +341,9 @@ def sequence_first_hits(
     )
     region_buckets = _spread(judged_at, [*card_key, "report_dt"], 1)
     region = facts.join(region_buckets, [*card_key, "_hb"], "inner").where(F.col("load_date") <= F.col("report_dt"))
-    region = region.join(pending, "trans_id", "left").drop(*card_key)
+    region = region.select(*fact_cols, "report_dt", "_unsettled")
     reseq = sequence_candidates(region, partition_by=["report_dt", "card_num"], bucket_seconds=bucket_seconds)
-    redone = reseq.where(F.coalesce(F.col("_judge"), F.lit(False))).select(
+    redone = reseq.where("_unsettled").select(
         F.explode(_hit_kinds()).alias("event_type"), "trans_id", "card_num", "trans_date", "report_dt"
     )
     both = settled.unionByName(redone)
@@ -370,8 +384,7 @@ def report_rows(
     appending the hits not yet reported, with each hit's first date as
     ``report_dt``.
     """
-    t1 = bad_passport(owned_lines, blacklist)
-    t2 = expired_account(owned_lines)
+    t12 = line_hits(owned_lines, blacklist)
     seq = sequence_first_hits(facts_city, bucket_seconds=bucket_seconds)
     t34 = owner_at(seq, cards, accounts, clients).select(
         "trans_id",
@@ -382,4 +395,4 @@ def report_rows(
         "event_type",
         "report_dt",
     )
-    return t1.unionByName(t2).unionByName(t34).select(*REPORT_COLUMNS)
+    return t12.unionByName(t34).select(*REPORT_COLUMNS)

@@ -50,9 +50,7 @@ def fraud_expiry_through_day(spark: SparkSession, folder: str) -> DataFrame:
     """Types 1 and 2 with documents valid through their whole last day."""
     inputs = Inputs(spark, folder)
     owned = _owned_lines(inputs)
-    t1 = fraud.bad_passport(owned, inputs.blacklist, through_day=True)
-    t2 = fraud.expired_account(owned, through_day=True)
-    return t1.unionByName(t2)
+    return fraud.line_hits(owned, inputs.blacklist, ("1", "2"), through_day=True)
 
 
 def fraud_city_hop(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +72,8 @@ def fraud_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_from(inputs: Inputs) -> DataFrame:
+    # The typed lines feed both the line rules and the facts: stage them once.
+    inputs.materialize("typed")
     return fraud.report_rows(
         _owned_lines(inputs), inputs.blacklist, _facts_city(inputs), inputs.cards, inputs.accounts, inputs.clients
     )
