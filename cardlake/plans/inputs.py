@@ -94,8 +94,17 @@ class Inputs:
         recomputes from the stored copy rather than from the raw feeds.
         """
         checkpoint_folder(self.spark)
+        done = self.__dict__.setdefault("_materialized", set())
         for name in names:
-            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+            if name not in done:
+                self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+                done.add(name)
+        return self
+
+    def use(self, name: str, df: DataFrame) -> Inputs:
+        """Take ``name`` from an already stored copy (for example a table just written)."""
+        self.__dict__[name] = df
+        self.__dict__.setdefault("_materialized", set()).add(name)
         return self
 
     def history(self, name: str) -> DataFrame:
