@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions import full_name
+from cardlake.functions import full_name, shift_seconds
 
 
 def version_at(
@@ -45,29 +45,56 @@ def version_at(
     return out.drop("_hfound")
 
 
-def owner_at(
-    df: DataFrame,
-    cards: DataFrame,
-    accounts: DataFrame,
-    clients: DataFrame,
-    card_col: str = "card_num",
-    ts: str = "trans_date",
-) -> DataFrame:
-    """Follow card -> account -> client, each at ``ts``.
+def _segments(left: DataFrame, versions: DataFrame, link: str, key: str, carry: dict[str, str]) -> DataFrame:
+    """Split each ``[s, e]`` segment of ``left`` by the versions its ``link`` pointed to.
 
-    Adds ``account_num``, ``card_found``, ``valid_to`` (the account's
-    contract end), ``client_id``, ``passport_num``, ``passport_valid_to``,
-    ``phone`` and ``fio``.  A missing version or a NULL link gives NULLs from
-    there on.
+    A key's non-empty versions cover one stretch from its first start to the
+    end of time without gaps (each version starts a second after the previous
+    one ends), so a segment is covered by intersections with those versions
+    plus, before the first start, an uncovered piece whose carried columns are
+    NULL.  A NULL link or a key without versions leaves the segment whole and
+    uncovered.
     """
-    out = version_at(df, cards, card_col, "card_num", ts, {"account_num": "account_num"}, found="card_found")
-    out = version_at(out, accounts, "account_num", "account_num", ts, {"valid_to": "valid_to", "client": "client_id"})
-    out = version_at(
-        out,
+    v = versions.where(F.col("effective_from") <= F.col("effective_to")).select(
+        F.col(key).alias("_vk"),
+        F.col("effective_from").alias("_vs"),
+        F.col("effective_to").alias("_ve"),
+        *[F.col(src).alias(dst) for src, dst in carry.items()],
+    )
+    first = v.groupBy("_vk").agg(F.min("_vs").alias("_vfirst"))
+    with_first = left.join(first, F.col(link) == F.col("_vk"), "left").drop("_vk")
+    before = F.when(F.col("_vfirst").isNull(), F.col("e")).otherwise(
+        F.least(F.col("e"), shift_seconds("_vfirst", -1))
+    )
+    uncovered = with_first.where(F.col("_vfirst").isNull() | (F.col("s") < F.col("_vfirst")))
+    uncovered = uncovered.withColumn("e", before).drop("_vfirst")
+    for dst in carry.values():
+        uncovered = uncovered.withColumn(dst, F.lit(None).cast(v.schema[dst].dataType))
+    covered = left.join(
+        v, (F.col(link) == F.col("_vk")) & (F.col("_vs") <= F.col("e")) & (F.col("s") <= F.col("_ve")), "inner"
+    )
+    covered = covered.withColumn("s", F.greatest("s", "_vs")).withColumn("e", F.least("e", "_ve"))
+    covered = covered.drop("_vk", "_vs", "_ve")
+    return uncovered.unionByName(covered)
+
+
+def owner_timeline(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Per card, the time segments over which its account, owner and their details stay fixed.
+
+    Built from the dimension histories alone (interval intersections joined
+    on keys), so it is the size of the card history, not of the facts.  One
+    range join of the facts with it then answers what three chained lookups
+    would, with the facts shuffled once instead of three times.
+    """
+    segs = cards.where(F.col("effective_from") <= F.col("effective_to")).select(
+        "card_num", F.col("effective_from").alias("s"), F.col("effective_to").alias("e"), "account_num"
+    )
+    segs = _segments(segs, accounts, "account_num", "account_num", {"valid_to": "valid_to", "client": "client_id"})
+    segs = _segments(
+        segs,
         clients,
         "client_id",
         "client_id",
-        ts,
         {
             "passport_num": "passport_num",
             "passport_valid_to": "passport_valid_to",
@@ -77,8 +104,38 @@ def owner_at(
             "patronymic": "_patronymic",
         },
     )
-    out = out.withColumn("fio", full_name("_lastname", "_firstname", "_patronymic"))
-    return out.drop("_lastname", "_firstname", "_patronymic")
+    return segs.select(
+        "card_num",
+        F.col("s").alias("seg_from"),
+        F.col("e").alias("seg_to"),
+        "account_num",
+        "valid_to",
+        "client_id",
+        "passport_num",
+        "passport_valid_to",
+        "phone",
+        full_name("_lastname", "_firstname", "_patronymic").alias("fio"),
+    )
+
+
+def owner_at(df: DataFrame, timeline: DataFrame, card_col: str = "card_num", ts: str = "trans_date") -> DataFrame:
+    """Follow card -> account -> client, each at ``ts``, through an ``owner_timeline``.
+
+    Adds ``account_num``, ``card_found``, ``valid_to`` (the account's
+    contract end), ``client_id``, ``passport_num``, ``passport_valid_to``,
+    ``phone`` and ``fio``.  A missing version or a NULL link gives NULLs from
+    there on.  One range join on the card number.
+    """
+    owner_cols = ["account_num", "valid_to", "client_id", "passport_num", "passport_valid_to", "phone", "fio"]
+    return version_at(
+        df.drop(*[c for c in owner_cols if c in df.columns and c != card_col]),
+        timeline.withColumnRenamed("seg_from", "effective_from").withColumnRenamed("seg_to", "effective_to"),
+        card_col,
+        "card_num",
+        ts,
+        {c: c for c in owner_cols},
+        found="card_found",
+    )
 
 
 def city_at(df: DataFrame, terminals: DataFrame, terminal_col: str = "terminal", ts: str = "trans_date") -> DataFrame:

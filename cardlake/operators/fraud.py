@@ -31,9 +31,9 @@ SUCCESS = "SUCCESS"
 SEQUENCE_ORDER = ["trans_date", "trans_id"]
 
 
-def lines_with_owner(typed_lines: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
-    """Staged lines with the card's owner as it stood at each line's time."""
-    return owner_at(typed_lines, cards, accounts, clients)
+def lines_with_owner(typed_lines: DataFrame, owners: DataFrame) -> DataFrame:
+    """Staged lines with the card's owner as it stood at each line's time (``owners`` is an owner timeline)."""
+    return owner_at(typed_lines, owners)
 
 
 def line_hits(
@@ -195,9 +195,9 @@ def probing_candidates(
     )
 
 
-def with_owner_report(hits: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame, event_type: str) -> DataFrame:
+def with_owner_report(hits: DataFrame, owners: DataFrame, event_type: str) -> DataFrame:
     """Report columns for sequence hits, owners looked up at the hit's time."""
-    owned = owner_at(hits, cards, accounts, clients)
+    owned = owner_at(hits, owners)
     cols = [
         "trans_id",
         F.col("trans_date").alias("event_dt"),
@@ -211,18 +211,18 @@ def with_owner_report(hits: DataFrame, cards: DataFrame, accounts: DataFrame, cl
     return owned.select(*cols)
 
 
-def city_hop(facts_city: DataFrame, cards, accounts, clients, match: str = "span", bucket_seconds=DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def city_hop(facts_city: DataFrame, owners: DataFrame, match: str = "span", bucket_seconds=DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Type 3 hits over all given facts (no report date)."""
     seq = city_hop_candidates(facts_city, bucket_seconds=bucket_seconds)
     hits = seq.where(city_hop_flag(match)).select("trans_id", "card_num", "trans_date")
-    return with_owner_report(hits, cards, accounts, clients, "3")
+    return with_owner_report(hits, owners, "3")
 
 
-def amount_probing(facts: DataFrame, cards, accounts, clients, bucket_seconds=DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def amount_probing(facts: DataFrame, owners: DataFrame, bucket_seconds=DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Type 4 hits over all given facts (no report date)."""
     seq = probing_candidates(facts, bucket_seconds=bucket_seconds)
     hits = seq.where(amount_probing_flag()).select("trans_id", "card_num", "trans_date")
-    return with_owner_report(hits, cards, accounts, clients, "4")
+    return with_owner_report(hits, owners, "4")
 
 
 def sequence_candidates(
@@ -373,9 +373,7 @@ def report_rows(
     owned_lines: DataFrame,
     blacklist: DataFrame,
     facts_city: DataFrame,
-    cards: DataFrame,
-    accounts: DataFrame,
-    clients: DataFrame,
+    owners: DataFrame,
     bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """The whole fraud report: every hit once per (event_type, trans_id).
@@ -386,7 +384,7 @@ def report_rows(
     """
     t12 = line_hits(owned_lines, blacklist)
     seq = sequence_first_hits(facts_city, bucket_seconds=bucket_seconds)
-    t34 = owner_at(seq, cards, accounts, clients).select(
+    t34 = owner_at(seq, owners).select(
         "trans_id",
         F.col("trans_date").alias("event_dt"),
         F.col("passport_num").alias("passport"),

@@ -22,7 +22,7 @@ RULE_COLUMNS = [c for c in REPORT_COLUMNS if c != "report_dt"]
 
 
 def _owned_lines(inputs: Inputs) -> DataFrame:
-    return fraud.lines_with_owner(inputs.typed, inputs.cards, inputs.accounts, inputs.clients)
+    return fraud.lines_with_owner(inputs.typed, inputs.owners)
 
 
 def _facts_city(inputs: Inputs) -> DataFrame:
@@ -56,27 +56,26 @@ def fraud_expiry_through_day(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_city_hop(spark: SparkSession, folder: str) -> DataFrame:
     """Type 3 over all facts: a city change within an hour, judged on both neighbours."""
     inputs = Inputs(spark, folder)
-    return fraud.city_hop(_facts_city(inputs), inputs.cards, inputs.accounts, inputs.clients, match="span")
+    return fraud.city_hop(_facts_city(inputs), inputs.owners, match="span")
 
 
 def fraud_city_hop_previous(spark: SparkSession, folder: str) -> DataFrame:
     """Type 3 variant: a different city from the previous transaction at most an hour earlier."""
     inputs = Inputs(spark, folder)
-    return fraud.city_hop(_facts_city(inputs), inputs.cards, inputs.accounts, inputs.clients, match="previous")
+    return fraud.city_hop(_facts_city(inputs), inputs.owners, match="previous")
 
 
 def fraud_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
     """Type 4 over all facts: three falling rejected attempts, then a success, within 20 minutes."""
     inputs = Inputs(spark, folder)
-    return fraud.amount_probing(inputs.facts, inputs.cards, inputs.accounts, inputs.clients)
+    return fraud.amount_probing(inputs.facts, inputs.owners)
 
 
 def report_from(inputs: Inputs) -> DataFrame:
-    # The typed lines feed both the line rules and the facts: stage them once.
-    inputs.materialize("typed")
-    return fraud.report_rows(
-        _owned_lines(inputs), inputs.blacklist, _facts_city(inputs), inputs.cards, inputs.accounts, inputs.clients
-    )
+    # The typed lines feed both the line rules and the facts, and the owner
+    # timeline both owner lookups: keep one copy of each.
+    inputs.materialize("typed", "owners")
+    return fraud.report_rows(_owned_lines(inputs), inputs.blacklist, _facts_city(inputs), inputs.owners)
 
 
 def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +119,7 @@ def client_fraud_profile(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_owner_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact with its card owner and terminal city as they stood at its time."""
     inputs = Inputs(spark, folder)
-    owned = owner_at(inputs.facts, inputs.cards, inputs.accounts, inputs.clients)
+    owned = owner_at(inputs.facts, inputs.owners)
     with_city = city_at(owned, inputs.terminals)
     return with_city.select(
         "trans_id",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cardlake.operators import facts as facts_ops
 from cardlake.operators import history as hist
 from cardlake.operators import staging
+from cardlake.operators.asof import owner_timeline
 from cardlake.checkpoints import checkpoint_folder
 from cardlake.sources import feeds
 
@@ -86,6 +87,11 @@ class Inputs:
     def terminals(self) -> DataFrame:
         return hist.build_history(self.terminal_rows, hist.TERMINALS, "business_date")
 
+    @cached_property
+    def owners(self) -> DataFrame:
+        """Per card, the segments over which its account and owner stay fixed."""
+        return owner_timeline(self.cards, self.accounts, self.clients)
+
     def materialize(self, *names: str) -> Inputs:
         """Compute the named inputs once and keep them in the checkpoint folder.
 
