@@ -145,7 +145,7 @@ def fact_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         F.sum((~F.col("card_found")).cast("long")).alias("unknown_cards"),
         F.sum((~F.col("terminal_found")).cast("long")).alias("unknown_terminals"),
         F.sum((F.to_date("trans_date") < F.col("load_date")).cast("long")).alias("late"),
-        F.sum((F.col("oper_result") == fraud.REJECT).cast("long")).alias("rejects"),
+        F.count_if(F.col("oper_result") == fraud.REJECT).alias("rejects"),
     )
 
 

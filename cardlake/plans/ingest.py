@@ -310,6 +310,37 @@ def approx_amount_quantiles_by_type(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def card_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card and calendar day of the transaction: how busy the card was.
+
+    Transactions, rejected ones, distinct terminals, the amount total and the
+    first and last time.  Shows which cards burst into activity (what the
+    sequence rules chase) and which cards carry so many rows that per-card work
+    has to be split.  Distinct terminals are counted in two aggregation steps,
+    each with a partial step, so even the busiest card-day needs no single task
+    to see all its rows at once.
+    """
+    facts = Inputs(spark, folder).facts
+    return facts.groupBy("card_num", F.to_date("trans_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("oper_result") == "REJECT").alias("rejects"),
+        F.count_distinct("terminal").alias("terminals"),
+        F.sum("amt").alias("amount"),
+        F.min("trans_date").alias("first_time"),
+        F.max("trans_date").alias("last_time"),
+    )
+
+
+CARD_ACTIVITY_DAILY_SQL = f"""
+SELECT card_num, trans_date::DATE AS day, count(*) AS transactions,
+       sum(CASE WHEN oper_result = 'REJECT' THEN 1 ELSE 0 END) AS rejects,
+       count(DISTINCT terminal) AS terminals, sum(amt) AS amount,
+       min(trans_date) AS first_time, max(trans_date) AS last_time
+FROM ({_FACTS_SQL})
+GROUP BY card_num, trans_date::DATE
+"""
+
+
 def blacklist_delistings(spark: SparkSession, folder: str) -> DataFrame:
     """Passports a workbook dropped although the previous workbook listed them."""
     rows = Inputs(spark, folder).blacklist_rows

@@ -20,6 +20,7 @@ CASES = {
     "load_marks": (ingest.load_marks, ingest.LOAD_MARKS_SQL),
     "terminal_freshness_gate": (ingest.terminal_freshness_gate, ingest.TERMINAL_FRESHNESS_GATE_SQL),
     "blacklist_delistings": (ingest.blacklist_delistings, ingest.BLACKLIST_DELISTINGS_SQL),
+    "card_activity_daily": (ingest.card_activity_daily, ingest.CARD_ACTIVITY_DAILY_SQL),
 }
 
 
