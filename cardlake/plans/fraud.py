@@ -15,10 +15,8 @@ from cardlake.functions import seconds_between
 from cardlake.operators import fraud
 from cardlake.operators.asof import all_versions, city_at, owner_at, version_at
 from cardlake.plans.inputs import Inputs
-from cardlake.schemas import REPORT_COLUMNS
 
 DEFAULT_REPORT_DATE = "2022-06-05"
-RULE_COLUMNS = [c for c in REPORT_COLUMNS if c != "report_dt"]
 
 
 def _owned_lines(inputs: Inputs) -> DataFrame:
