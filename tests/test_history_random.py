@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake.functions import business_date
 from cardlake.operators import history as hist
 from tests import brute
 from tests.compare import assert_same_rows
@@ -57,3 +58,36 @@ def test_random_account_extracts(spark, seed):
     snaps.write.parquet(f"{folder}/account_snap.parquet")
     literal = brute.history_rows(*brute.stamped_history(folder, "accounts"))
     assert_same_rows(one_pass, literal, "one pass against the literal rules")
+
+
+def _workbooks(seed: int) -> list[tuple]:
+    rng = random.Random(seed)
+    rows = []
+    cities = ["Белогорск", "Дубогорск", None]
+    for d in DATES:
+        if rng.random() < 0.15:
+            continue  # no workbook that day
+        name = f"terminals_{d:%d%m%Y}.xlsx"
+        for k in range(15):
+            if rng.random() < 0.2:
+                continue
+            city = rng.choice(cities)
+            address = rng.choice(["ул. Новая, д. 1", "ул. Речная, д. 2", None])
+            kind = rng.choice(["POS", "ATM"])
+            rows.append((f"T{k:05d}", kind, city, address, name))
+            if rng.random() < 0.1:
+                rows.append((f"T{k:05d}", kind, rng.choice(cities), address, name))  # listed twice
+    return rows
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_random_terminal_workbooks(spark, seed):
+    schema = "terminal_id string, terminal_type string, terminal_city string, terminal_address string, file_name string"
+    rows = spark.createDataFrame(_workbooks(seed), schema)
+    feed = rows.withColumn("business_date", business_date("file_name"))
+    one_pass = hist.build_history(feed, hist.TERMINALS, "business_date").collect()
+    folder = tempfile.mkdtemp(prefix="cardlake-random-")
+    rows.write.parquet(f"{folder}/terminal_feed.parquet")
+    literal = brute.history_rows(*brute.terminal_history(folder))
+    assert_same_rows(one_pass, literal, "terminals")
+
