@@ -16,9 +16,9 @@ END_OF_TIME = "2999-12-31 00:00:00"
 START_MARK = "1900-01-01 00:00:00"
 
 # A transaction time must be written exactly as ``yyyy-MM-dd HH:mm:ss``.
-_EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_EVENT_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 # A plain decimal number once commas are read as points.
-_PLAIN_DECIMAL = r"^-?\d+(\.\d+)?$"
+_PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 # The ``DDMMYYYY`` business date just before a file name's extension.
 _FILE_DATE = r"(\d{8})\.[A-Za-z0-9]+$"
 

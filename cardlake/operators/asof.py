@@ -24,10 +24,12 @@ def version_at(
     ts: str,
     columns: dict[str, str],
     found: str | None = None,
+    as_of: str | None = None,
 ) -> DataFrame:
     """Attach history columns (renamed ``{history_column: output_name}``) valid at ``ts``.
 
-    ``found`` names an optional boolean column that is true when a version
+    ``as_of`` names a date column: only versions known on that date count, by
+    the history's ``known_from`` and ``known_to``.  ``found`` names an optional boolean column that is true when a version
     matched.  Unmatched rows keep NULLs.
     """
     picked = [F.col(src).alias(dst) for src, dst in columns.items()]
@@ -37,9 +39,12 @@ def version_at(
         F.col("effective_to").alias("_ht"),
         *picked,
         F.lit(True).alias("_hfound"),
+        *([F.col("known_from").alias("_hkf"), F.col("known_to").alias("_hkt")] if as_of else []),
     )
     cond = (F.col(left_key) == F.col("_hk")) & F.col(ts).between(F.col("_hf"), F.col("_ht"))
-    out = df.join(h, cond, "left").drop("_hk", "_hf", "_ht")
+    if as_of:
+        cond &= F.col(as_of).between(F.col("_hkf"), F.col("_hkt"))
+    out = df.join(h, cond, "left").drop("_hk", "_hf", "_ht", "_hkf", "_hkt")
     if found:
         return out.withColumn(found, F.coalesce(F.col("_hfound"), F.lit(False))).drop("_hfound")
     return out.drop("_hfound")
@@ -78,6 +83,39 @@ def _segments(left: DataFrame, versions: DataFrame, link: str, key: str, carry:
     return uncovered.unionByName(covered)
 
 
+def _known_segments(left: DataFrame, versions: DataFrame, link: str, key: str, carry: dict[str, str]) -> DataFrame:
+    """``_segments`` for histories that say when each version was known.
+
+    A segment then also spans the load dates ``kf`` to ``kt``.  On the dates
+    before its key was first seen it is uncovered as a whole; from then on,
+    only before the key's first start.
+    """
+    v = versions.where(F.col("effective_from") <= F.col("effective_to")).select(
+        F.col(key).alias("_vk"),
+        F.col("effective_from").alias("_vs"),
+        F.col("effective_to").alias("_ve"),
+        F.col("known_from").alias("_vkf"),
+        F.col("known_to").alias("_vkt"),
+        *[F.col(src).alias(dst) for src, dst in carry.items()],
+    )
+    first = v.groupBy("_vk").agg(F.min("_vs").alias("_first"), F.min("_vkf").alias("_seen"))
+    unseen = F.struct("s", "e", "kf", F.least("kt", F.date_sub("_seen", 1)).alias("kt"))
+    early = F.struct("s", F.least("e", shift_seconds("_first", -1)).alias("e"), F.greatest("kf", "_seen").alias("kf"), "kt")
+    pieces = F.when(F.col("_seen").isNull(), F.array(F.struct("s", "e", "kf", "kt"))).otherwise(F.array(unseen, early))
+    others = [c for c in left.columns if c not in ("s", "e", "kf", "kt")]
+    uncovered = (
+        left.join(first, F.col(link) == F.col("_vk"), "left")
+        .select(*others, F.explode(F.filter(pieces, lambda p: (p["s"] <= p["e"]) & (p["kf"] <= p["kt"]))).alias("_piece"))
+        .select(*others, "_piece.*", *[F.lit(None).cast(v.schema[dst].dataType).alias(dst) for dst in carry.values()])
+    )
+    overlap = (F.col("_vs") <= F.col("e")) & (F.col("s") <= F.col("_ve")) & (F.col("_vkf") <= F.col("kt")) & (F.col("kf") <= F.col("_vkt"))
+    covered = left.join(v, (F.col(link) == F.col("_vk")) & overlap, "inner").select(
+        *others, F.greatest("s", "_vs").alias("s"), F.least("e", "_ve").alias("e"),
+        F.greatest("kf", "_vkf").alias("kf"), F.least("kt", "_vkt").alias("kt"), *carry.values(),
+    )
+    return uncovered.unionByName(covered)
+
+
 def owner_timeline(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """Per card, the time segments over which its account, owner and their details stay fixed.
 
@@ -85,12 +123,18 @@ def owner_timeline(cards: DataFrame, accounts: DataFrame, clients: DataFrame) ->
     on keys), so it is the size of the card history, not of the facts.  One
     range join of the facts with it then answers what three chained lookups
     would, with the facts shuffled once instead of three times.
+
+    Histories from ``known_versions`` give a timeline that also says on which
+    load dates each segment was known (``known_from`` and ``known_to``).
     """
+    dated = "known_from" in cards.columns
+    known = [F.col("known_from").alias("kf"), F.col("known_to").alias("kt")] if dated else []
+    split = _known_segments if dated else _segments
     segs = cards.where(F.col("effective_from") <= F.col("effective_to")).select(
-        "card_num", F.col("effective_from").alias("s"), F.col("effective_to").alias("e"), "account_num"
+        "card_num", F.col("effective_from").alias("s"), F.col("effective_to").alias("e"), "account_num", *known
     )
-    segs = _segments(segs, accounts, "account_num", "account_num", {"valid_to": "valid_to", "client": "client_id"})
-    segs = _segments(
+    segs = split(segs, accounts, "account_num", "account_num", {"valid_to": "valid_to", "client": "client_id"})
+    segs = split(
         segs,
         clients,
         "client_id",
@@ -115,16 +159,20 @@ def owner_timeline(cards: DataFrame, accounts: DataFrame, clients: DataFrame) ->
         "passport_valid_to",
         "phone",
         full_name("_lastname", "_firstname", "_patronymic").alias("fio"),
+        *([F.col("kf").alias("known_from"), F.col("kt").alias("known_to")] if dated else []),
     )
 
 
-def owner_at(df: DataFrame, timeline: DataFrame, card_col: str = "card_num", ts: str = "trans_date") -> DataFrame:
+def owner_at(
+    df: DataFrame, timeline: DataFrame, card_col: str = "card_num", ts: str = "trans_date", as_of: str | None = None
+) -> DataFrame:
     """Follow card -> account -> client, each at ``ts``, through an ``owner_timeline``.
 
     Adds ``account_num``, ``card_found``, ``valid_to`` (the account's
     contract end), ``client_id``, ``passport_num``, ``passport_valid_to``,
     ``phone`` and ``fio``.  A missing version or a NULL link gives NULLs from
-    there on.  One range join on the card number.
+    there on.  ``as_of`` names a date column: the lookup then sees the
+    histories as loaded through that date.  One range join on the card number.
     """
     owner_cols = ["account_num", "valid_to", "client_id", "passport_num", "passport_valid_to", "phone", "fio"]
     return version_at(
@@ -135,6 +183,7 @@ def owner_at(df: DataFrame, timeline: DataFrame, card_col: str = "card_num", ts:
         ts,
         {c: c for c in owner_cols},
         found="card_found",
+        as_of=as_of,
     )
 
 

@@ -31,9 +31,9 @@ SUCCESS = "SUCCESS"
 SEQUENCE_ORDER = ["trans_date", "trans_id"]
 
 
-def lines_with_owner(typed_lines: DataFrame, owners: DataFrame) -> DataFrame:
+def lines_with_owner(typed_lines: DataFrame, owners: DataFrame, as_of: str | None = None) -> DataFrame:
     """Staged lines with the card's owner as it stood at each line's time (``owners`` is an owner timeline)."""
-    return owner_at(typed_lines, owners)
+    return owner_at(typed_lines, owners, as_of=as_of)
 
 
 def line_hits(
@@ -378,13 +378,16 @@ def report_rows(
 ) -> DataFrame:
     """The whole fraud report: every hit once per (event_type, trans_id).
 
+    ``owners`` is a timeline that says when each segment was known; each hit
+    shows its owner as known on the date of its report.
+
     Equivalent to running the four rules after each business date and
     appending the hits not yet reported, with each hit's first date as
     ``report_dt``.
     """
     t12 = line_hits(owned_lines, blacklist)
     seq = sequence_first_hits(facts_city, bucket_seconds=bucket_seconds)
-    t34 = owner_at(seq, owners).select(
+    t34 = owner_at(seq, owners, as_of="report_dt").select(
         "trans_id",
         F.col("trans_date").alias("event_dt"),
         F.col("passport_num").alias("passport"),

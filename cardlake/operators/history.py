@@ -226,6 +226,7 @@ def _versions_from_events(events: DataFrame, dim: Dimension) -> DataFrame:
     )
     w3 = Window.partitionBy(key).orderBy("ev_date", "v.sub")
     next_start = F.lead("v.effective_from").over(w3)
+    next_opened = F.lead("ev_date").over(w3)
     return opened.select(
         key,
         "attrs.*",
@@ -234,6 +235,28 @@ def _versions_from_events(events: DataFrame, dim: Dimension) -> DataFrame:
         "deleted_flg",
         F.col("ev_date").alias("business_date"),
         F.col("v.change").alias("change"),
+        next_opened.alias("superseded_on"),
+    )
+
+
+def known_versions(lineage: DataFrame, dim: Dimension) -> DataFrame:
+    """Each version as it stood over time: with ``known_from`` and ``known_to``, the dates of the loads that showed it so.
+
+    A version is first known open-ended.  Once the next one opens, it is known
+    with its end.  The rows known on a date are the history as loaded through
+    that date, so a lookup can see what the load of that date saw.
+    """
+    opened, ended = F.col("business_date"), F.col("superseded_on")
+    forever = F.lit("9999-12-31").cast("date")
+    states = F.array(
+        F.when(ended.isNull() | (ended > opened), F.struct(
+            end_of_time().alias("until"), opened.alias("known_from"), F.coalesce(F.date_sub(ended, 1), forever).alias("known_to"))),
+        F.when(ended.isNotNull(), F.struct(
+            F.col("effective_to").alias("until"), ended.alias("known_from"), forever.alias("known_to"))),
+    )
+    rows = lineage.withColumn("_state", F.explode(F.filter(states, lambda s: s.isNotNull())))
+    return rows.withColumn("effective_to", F.col("_state.until")).select(
+        *dim.history_columns, "_state.known_from", "_state.known_to"
     )
 
 
@@ -244,7 +267,8 @@ def build_history(snapshots: DataFrame, dim: Dimension, date_col: str, with_line
     stamped dimensions, ``create_dt`` and ``update_dt``.  Returns one row per
     version: key, attributes, ``effective_from``, ``effective_to`` and
     ``deleted_flg``; with ``with_lineage`` also ``business_date`` (the snapshot
-    that opened the version) and ``change`` (insert, update, delete, restore).
+    that opened the version), ``change`` (insert, update, delete, restore) and
+    ``superseded_on`` (the snapshot that opened the next version).
     """
     rows = snapshots.where(F.col(dim.key).isNotNull() & F.col(date_col).isNotNull())
     versions = _versions_from_events(_events(rows, dim, date_col), dim)

@@ -71,9 +71,11 @@ def fraud_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_from(inputs: Inputs) -> DataFrame:
     # The typed lines feed both the line rules and the facts, and the owner
-    # timeline both owner lookups: keep one copy of each.
-    inputs.materialize("typed", "owners")
-    return fraud.report_rows(_owned_lines(inputs), inputs.blacklist, _facts_city(inputs), inputs.owners)
+    # timeline both owner lookups: keep one copy of each.  Each date's hits see
+    # the owners as known after that date's load; later extracts change none.
+    inputs.materialize("typed", "dated_owners")
+    owned = fraud.lines_with_owner(inputs.typed, inputs.dated_owners, as_of="business_date")
+    return fraud.report_rows(owned, inputs.blacklist, _facts_city(inputs), inputs.dated_owners)
 
 
 def fraud_report(spark: SparkSession, folder: str) -> DataFrame:

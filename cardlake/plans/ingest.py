@@ -19,11 +19,11 @@ from cardlake.schemas import COLUMN_WIDTHS, FACT_COLUMNS, TXN_COLUMNS
 # SQL fragments shared by the reference statements below.
 _BUSINESS_DATE_SQL = r"try_strptime(regexp_extract(file_name, '(\d{8})\.[A-Za-z0-9]+$', 1), '%d%m%Y')::DATE"
 _EVENT_TIME_SQL = (
-    r"CASE WHEN regexp_full_match(transaction_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') "
+    r"CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]') "
     r"THEN try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') END"
 )
 _AMOUNT_SQL = (
-    r"CASE WHEN regexp_full_match(replace(amount, ',', '.'), '-?\d+(\.\d+)?') "
+    r"CASE WHEN regexp_full_match(replace(amount, ',', '.'), '-?[0-9]+(\.[0-9]+)?') "
     r"THEN TRY_CAST(replace(amount, ',', '.') AS DECIMAL(18,2)) END"
 )
 _LINES_SQL = f"""
@@ -289,10 +289,10 @@ FROM (SELECT file_name, {_BUSINESS_DATE_SQL} AS business_date, count(*) AS rows
 
 
 def approx_distinct_cards_per_terminal_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct cards per terminal and day (HyperLogLog++, 1% target error)."""
+    """Distinct cards per terminal and day, counted exactly: most terminals see too few cards a day for a sketch."""
     facts = Inputs(spark, folder).facts.where(F.col("terminal").isNotNull())
     return facts.groupBy("terminal", F.to_date("trans_date").alias("day")).agg(
-        F.approx_count_distinct("card_num", rsd=0.01).cast("double").alias("cards_est")
+        F.count_distinct("card_num").cast("double").alias("cards_est")
     )
 
 

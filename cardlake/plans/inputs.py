@@ -92,6 +92,12 @@ class Inputs:
         """Per card, the segments over which its account and owner stay fixed."""
         return owner_timeline(self.cards, self.accounts, self.clients)
 
+    @cached_property
+    def dated_owners(self) -> DataFrame:
+        """``owners`` as they were known after each business date's load."""
+        known = [hist.known_versions(self.history_with_lineage(n), hist.DIMENSIONS[n]) for n in ("cards", "accounts", "clients")]
+        return owner_timeline(*known)
+
     def materialize(self, *names: str) -> Inputs:
         """Compute the named inputs once and keep them in the checkpoint folder.
 

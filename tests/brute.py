@@ -110,12 +110,13 @@ STAMPED = {
 }
 
 
-def stamped_history(folder, name):
-    """Apply each extract in date order with the four rules, literally."""
+def stamped_history(folder, name, through=dt.date.max):
+    """Apply each extract up to ``through`` in date order with the four rules, literally."""
     table, key, attrs = STAMPED[name]
     by_date = defaultdict(dict)
     for r in rows(folder, table):
-        by_date[r["extract_date"]].setdefault(r[key], r)
+        if r["extract_date"] <= through:
+            by_date[r["extract_date"]].setdefault(r[key], r)
     versions = defaultdict(list)  # key -> list of [from, to, attrs tuple, flag]
     for d in sorted(by_date):
         snap = by_date[d]
@@ -150,10 +151,11 @@ def stamped_history(folder, name):
     return key, attrs, versions
 
 
-def terminal_history(folder):
+def terminal_history(folder, through=dt.date.max):
     by_date = defaultdict(list)
     for r in rows(folder, "terminal_feed"):
-        by_date[file_date(r["file_name"])].append(r)
+        if file_date(r["file_name"]) <= through:
+            by_date[file_date(r["file_name"])].append(r)
     versions = defaultdict(list)
     for d in sorted(by_date):
         midnight = dt.datetime.combine(d, dt.time())
@@ -203,11 +205,16 @@ class World:
     """Everything the rules need, built literally from one folder."""
 
     def __init__(self, folder):
+        self.folder = folder
         self.lines = typed_lines(folder)
         self.facts = facts(self.lines)
         self.blacklist = blacklist(folder)
-        self.hist = {n: stamped_history(folder, n) for n in STAMPED}
-        self.hist["terminals"] = terminal_history(folder)
+        self.load_histories()
+
+    def load_histories(self, through=dt.date.max):
+        """The histories as they stand after the load of ``through``."""
+        self.hist = {n: stamped_history(self.folder, n, through) for n in STAMPED}
+        self.hist["terminals"] = terminal_history(self.folder, through)
 
     def owner(self, card, t):
         cv = at(self.hist["cards"][2], card, t)
@@ -227,9 +234,11 @@ class World:
         v = at(self.hist["terminals"][2], terminal, t)
         return v[2][1] if v else None
 
-    def rule12(self, through_day=False, respect_entry=False):
+    def rule12(self, through_day=False, respect_entry=False, only_date=None):
         best = {}
         for r in self.lines:
+            if only_date not in (None, r["business_date"]):
+                continue
             o = self.owner(r["card_num"], r["trans_date"])
             t = r["trans_date"]
 
@@ -283,13 +292,13 @@ class World:
         return hits
 
     def report(self):
-        rows12 = {(r[5], r[0]): r for r in self.rule12()}
+        """Judge after each date's load, with the histories as they stand then."""
         dates = sorted({f["load_date"] for f in self.facts.values()} | {r["business_date"] for r in self.lines})
         out = {}
         for d in dates:
-            for k, r in rows12.items():
-                if r[6] == d and k not in out:
-                    out[k] = r
+            self.load_histories(d)
+            for r in self.rule12(only_date=d):
+                out.setdefault((r[5], r[0]), r)
             loaded = [f for f in self.facts.values() if f["load_date"] <= d]
             for et, tid in sorted(self.sequence_hits(loaded)):
                 if (et, tid) in out:
@@ -297,4 +306,5 @@ class World:
                 f = self.facts[tid]
                 o = self.owner(f["card_num"], f["trans_date"])
                 out[(et, tid)] = (tid, f["trans_date"], o["passport_num"], o["fio"], o["phone"], et, d)
+        self.load_histories()
         return list(out.values())
