@@ -23,6 +23,11 @@ _PIECE = re.compile(
     rf"[{_SPACE}]*+(?:[{_LETTER}]++(?=[{_SPACE}!-&(-/:-@\[-`{{-~]|\Z)|[^{_SPACE}]++)|[{_SPACE}]++"
 )
 _OTHER_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: A word that the library's first step leaves whole, so that only the merges are left to do.
+_WORD = re.compile(f" ?[{_LETTER}]+")
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: How byte-level vocabularies write each byte: printable ones as themselves, the others as characters from 256 on.
+BYTE_SIGNS = {b: chr(b) for b in _SHOWN} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 #: Pieces a worker remembers before it starts afresh: about 150 MB.
 _REMEMBERED = 700_000
 
@@ -36,12 +41,23 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
+    def _learn(self, pieces: dict[str, None]) -> None:
+        others = []
+        for piece in pieces:
+            if _WORD.fullmatch(piece):
+                tokens = self._model.tokenize(piece.encode().decode("latin-1").translate(BYTE_SIGNS))
+                self._known[piece] = np.array([t.id for t in tokens], dtype="<u4").tobytes()
+            else:
+                others.append(piece)
+        self._known.update(zip(others, self._encode(others), strict=True))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as bytes; a null text has none."""
         if len(self._known) > _REMEMBERED:
@@ -56,7 +72,7 @@ class Encoder:
             pieces = _PIECE.findall(text or "")
             new.update(dict.fromkeys(set(pieces).difference(known)))
             cut.append(pieces)
-        known.update(zip(new, self._encode(list(new)), strict=True))
+        self._learn(new)
         return [
             self._encode([text])[0] if pieces is None else b"".join(map(known.__getitem__, pieces))
             for text, pieces in zip(texts, cut, strict=True)

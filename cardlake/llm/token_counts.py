@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.llm.encoding import BYTE_SIGNS
 from cardlake.llm.words import slices, words_of
 
 
@@ -87,10 +88,7 @@ def byte_pieces(path: str) -> list[bytes]:
     """The pieces of a byte-level vocabulary file as bytes."""
     from tokenizers import Tokenizer
 
-    # Byte-level files write printable bytes as themselves and the others as characters from 256 on.
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in shown}
-    byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+    byte_of = {sign: b for b, sign in BYTE_SIGNS.items()}
     pieces = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
     return [bytes(byte_of[c] for c in piece) for piece in pieces if all(c in byte_of for c in piece)]
 
