@@ -23,6 +23,17 @@ from cardlake.llm.store import stored
 LEAST_QUALITY = 0.4
 
 
+def _held(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but ``doc_id`` and ``text`` numbered, so that none clashes with what an operator adds."""
+    names = {c: c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names)
+
+
+def _released(held: DataFrame, columns: list[str]) -> DataFrame:
+    """The reverse of ``_held``."""
+    return held.select(*[F.col(c if c in ("doc_id", "text") else f"column_{i}").alias(c) for i, c in enumerate(columns)])
+
+
 def _with_text_length(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars``, where there is one, brought in line with the changed text."""
     if "n_chars" not in docs.columns:
@@ -34,7 +45,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Leave out documents of low quality, as learned from the labelled ones."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     weights = train_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_quality(docs, weights).where(F.col("score") >= LEAST_QUALITY).drop("score")
+    return _released(score_quality(_held(docs), weights).where(F.col("score") >= LEAST_QUALITY), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,9 +56,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words and more that occurred earlier; a document of which nothing is left goes."""
-    cut = remove_repeated_passages(docs, window=50)
+    cut = remove_repeated_passages(_held(docs), window=50)
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    return _with_text_length(left.select(docs.columns))
+    return _with_text_length(_released(left, docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
