@@ -82,7 +82,10 @@ def train_quality_model(labelled: DataFrame, sample: int = 8_000) -> np.ndarray:
     weights, a megabyte, come back.
     """
     rows = labelled.where(F.col("label").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", F.col("label").cast("double"))
-    chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    # The smallest hashes are chosen. Those above twice the expected limit go first, so that not every task sends ``sample`` texts.
+    share = min(1.0, 2 * sample / max(1, rows.count()))
+    likely = rows.where(F.xxhash64("doc_id") <= min(2**63 - 1, int(share * 2**64) - 2**63))
+    chosen = likely.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def learned(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id").combine_chunks()
