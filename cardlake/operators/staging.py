@@ -1,8 +1,8 @@
 """Validation and typing of transaction lines.
 
 A line is valid when it has a ``trans_id`` and its ``transaction_date`` parses
-exactly.  Invalid lines are never dropped silently: ``quarantine`` returns them
-with a reason, and the load audit counts them.  A bad amount alone does not
+exactly.  Invalid lines are never dropped silently: they are stored with their
+reason, and the load audit counts them.  A bad amount alone does not
 invalidate a line; the amount becomes NULL.
 """
 
@@ -28,21 +28,17 @@ def with_validation(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
-    """Lines that fail validation, as received, with ``business_date`` and ``reason``."""
-    checked = with_validation(lines)
-    return checked.where(F.col("reason").isNotNull()).select(
-        *TXN_COLUMNS, "file_name", "business_date", "reason"
-    )
-
-
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Valid lines typed for the warehouse, repeats kept.
 
     Keeps the raw ``transaction_date`` and ``amount`` text beside the typed
     values; the first-arrival rule of the fact load breaks ties on that text.
     """
-    checked = with_validation(lines)
+    return typed(with_validation(lines))
+
+
+def typed(checked: DataFrame) -> DataFrame:
+    """The valid ones of lines that went through ``with_validation``, typed."""
     return checked.where(F.col("reason").isNull()).select(
         "trans_id",
         "trans_date",
@@ -56,17 +52,3 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         "transaction_date",
         "amount",
     )
-
-
-def staged_transactions(lines: DataFrame) -> DataFrame:
-    """The staging table: one typed row per valid line, per business date."""
-    return typed_lines(lines).select(
-        "trans_id",
-        "trans_date",
-        "amt",
-        "card_num",
-        "oper_type",
-        "oper_result",
-        "terminal",
-        "business_date",
-    )

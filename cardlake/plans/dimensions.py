@@ -16,30 +16,38 @@ from pyspark.sql import functions as F
 from cardlake.functions import end_of_time, full_name, next_second
 from cardlake.operators import history as hist
 from cardlake.operators.asof import expired, version_at
-from cardlake.operators.staging import staged_transactions
+from cardlake.operators.staging import typed_lines
 from cardlake.plans.inputs import Inputs
+from cardlake.plans.tables import store_known_versions
+from cardlake.plans.workspace import new_folder
 
 DEFAULT_AS_OF = "2022-06-10 12:00:00"
 
 
+def _stored_history(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Store a dimension's history with one table version per date, and return the latest."""
+    lineage = Inputs(spark, folder).history_with_lineage(name)
+    return store_known_versions(lineage, hist.DIMENSIONS[name], new_folder(spark, f"{name}-history"))
+
+
 def client_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history of clients from the daily extracts."""
-    return Inputs(spark, folder).clients
+    return _stored_history(spark, folder, "clients")
 
 
 def account_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history of accounts from the daily extracts."""
-    return Inputs(spark, folder).accounts
+    return _stored_history(spark, folder, "accounts")
 
 
 def card_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history of cards from the daily extracts."""
-    return Inputs(spark, folder).cards
+    return _stored_history(spark, folder, "cards")
 
 
 def terminal_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history of terminals from the daily workbooks."""
-    return Inputs(spark, folder).terminals
+    return _stored_history(spark, folder, "terminals")
 
 
 def integrity(history: DataFrame, key: str, name: str) -> DataFrame:
@@ -243,7 +251,7 @@ def expired_documents_as_of(spark: SparkSession, folder: str, at: str = DEFAULT_
 def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
     """References that point at nothing, per business date."""
     inputs = Inputs(spark, folder)
-    staged = staged_transactions(inputs.lines)
+    staged = typed_lines(inputs.lines)
     cards = inputs.card_extracts.select(F.col("card_num").alias("_k"), F.col("extract_date").alias("business_date"))
     accounts = inputs.account_extracts.select(
         F.col("account_num").alias("_k"), F.col("extract_date").alias("business_date")

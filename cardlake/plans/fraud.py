@@ -15,6 +15,8 @@ from cardlake.functions import seconds_between
 from cardlake.operators import fraud
 from cardlake.operators.asof import all_versions, city_at, owner_at, version_at
 from cardlake.plans.inputs import Inputs
+from cardlake.plans.tables import store_report
+from cardlake.plans.workspace import new_folder
 
 DEFAULT_REPORT_DATE = "2022-06-05"
 
@@ -79,8 +81,8 @@ def report_from(inputs: Inputs) -> DataFrame:
 
 
 def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The fraud report as appended after each business date's load."""
-    return report_from(Inputs(spark, folder))
+    """Store the fraud report, by the date whose load appended each row, and return it."""
+    return store_report(report_from(Inputs(spark, folder)), new_folder(spark, "report"))
 
 
 def fraud_report_for_date(spark: SparkSession, folder: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions import START_MARK
-from cardlake.operators import staging
-from cardlake.plans.audit import marks_of
+from cardlake.plans import tables
 from cardlake.plans.inputs import Inputs
+from cardlake.plans.warehouse import Warehouse
+from cardlake.plans.workspace import new_folder
 from cardlake.schemas import COLUMN_WIDTHS, FACT_COLUMNS, TXN_COLUMNS
 
 # SQL fragments shared by the reference statements below.
@@ -41,8 +42,8 @@ _FACTS_SQL = f"""
 
 
 def txn_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid transaction lines, typed, with their business date (repeats kept)."""
-    return staging.staged_transactions(Inputs(spark, folder).lines)
+    """Valid transaction lines, typed, with their business date (repeats kept), from the staging table it writes."""
+    return tables.store_staging(Inputs(spark, folder).lines, new_folder(spark, "staging"))[0]
 
 
 TXN_STAGING_SQL = f"""
@@ -52,8 +53,8 @@ FROM ({_VALID_SQL})
 
 
 def txn_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines rejected by validation, as received, with the reason."""
-    return staging.quarantine(Inputs(spark, folder).lines)
+    """Lines rejected by validation, as received, with the reason, from the staging table it writes."""
+    return tables.store_staging(Inputs(spark, folder).lines, new_folder(spark, "staging"))[1]
 
 
 TXN_QUARANTINE_SQL = f"""
@@ -65,16 +66,16 @@ WHERE trans_id IS NULL OR trans_date IS NULL
 
 
 def transaction_fact_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table: each transaction once, as it first arrived."""
-    return Inputs(spark, folder).facts.select(*FACT_COLUMNS)
+    """Store the fact table, each transaction once as it first arrived, and return it."""
+    return tables.store_facts(Inputs(spark, folder).typed, new_folder(spark, "facts")).select(*FACT_COLUMNS)
 
 
 TRANSACTION_FACT_LOAD_SQL = _FACTS_SQL
 
 
 def blacklist_fact_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Blacklisted passports, each once, from the first workbook listing it."""
-    return Inputs(spark, folder).blacklist
+    """Store the blacklisted passports, each once from the first workbook listing it, and return them."""
+    return tables.store_listings(Inputs(spark, folder).blacklist_rows, new_folder(spark, "blacklist"))
 
 
 BLACKLIST_FACT_LOAD_SQL = f"""
@@ -249,8 +250,10 @@ WIDTH_CONFORMANCE_CHECK_SQL = _width_sql()
 
 
 def load_marks(spark: SparkSession, folder: str) -> DataFrame:
-    """Per feed: the seed mark plus one mark per business date loaded."""
-    return marks_of(Inputs(spark, folder))
+    """Load every date into a warehouse and return the marks it recorded once its tables were written."""
+    warehouse = Warehouse(spark, new_folder(spark, "marks"))
+    warehouse.rebuild(folder, with_report=False)
+    return warehouse.marks()
 
 
 LOAD_MARKS_SQL = f"""
