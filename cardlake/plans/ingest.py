@@ -108,7 +108,9 @@ def resent_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids delivered in several files, or repeated with different values."""
     typed = Inputs(spark, folder).typed
     raw = F.struct("file_name", *TXN_COLUMNS)
-    per_id = typed.groupBy("trans_id").agg(
+    # Few ids come twice; only their lines are copied for the distinct counts.
+    repeated = typed.groupBy("trans_id").count().where("count > 1")
+    per_id = typed.join(repeated, "trans_id", "left_semi").groupBy("trans_id").agg(
         F.count_distinct("file_name").alias("files"),
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("amt").alias("amounts"),
@@ -215,17 +217,13 @@ def width_conformance_check(spark: SparkSession, folder: str) -> DataFrame:
     base = folder.rstrip("/")
     for table, columns in WIDTH_TABLES.items():
         df = spark.read.parquet(f"{base}/{table}.parquet")
-        # One (column, value) row per checked cell; only over-long values survive the filter.
-        cells = df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
-            ).alias("cell")
-        ).select("cell.*")
-        widths = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(COLUMN_WIDTHS[c]))])
-        cells = cells.withColumn("width", widths[F.col("column_name")]).withColumn(
-            "length", F.char_length("value")
-        )
-        bad = cells.where(F.col("length") > F.col("width"))
+        # Rows are made for over-long values only.
+        cells = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.char_length(c).alias("length"),
+                     F.lit(COLUMN_WIDTHS[c]).alias("width"))
+            for c in columns
+        ])
+        bad = df.select(F.explode(F.filter(cells, lambda cell: cell["length"] > cell["width"])).alias("cell")).select("cell.*")
         counted = bad.groupBy("column_name", "value", "length", "width").agg(F.count(F.lit(1)).alias("rows"))
         counted = counted.withColumn("table_name", F.lit(table))
         out = counted if out is None else out.unionByName(counted)
