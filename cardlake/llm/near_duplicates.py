@@ -32,6 +32,8 @@ from cardlake.llm.words import Words, mixed, runs, slices, words_of
 TREES, DEPTH, LEAST_DEPTH = 20, 6, 3
 #: Places in the order over which neighbours meet.
 REACH = 3
+#: Bits of the map that picks texts, in words of 64: at most 524,288 rows, or some 10 MB, at any size of the corpus.
+MAP_BITS = 1 << 25
 _FACTORS = np.random.default_rng(4).integers(0, 1 << 63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -120,6 +122,21 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from pairs.to_batches(max_chunksize=100_000)
 
 
+def _picked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is among ``wanted``, which holds each once.
+
+    The join of both would shuffle every text. So a broadcast map with one bit
+    per hashed ``doc_id`` first leaves out most rows that are not wanted. The
+    map has a fixed size; the fuller it is, the more rows are left to the join.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    marked = wanted.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    likely = docs.withColumns({"word": F.floor(place / 64), "bit": bit}).join(F.broadcast(marked), "word")
+    # An inner join: Spark would run a semi-join before the map is applied.
+    return likely.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(docs.columns).join(wanted, "doc_id")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those ``pairs`` (``node``, ``other``) whose full shingle sets reach the similarity."""
 
@@ -168,10 +185,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     )
     candidates = stored(candidates.groupBy("node", "other").agg(F.sum("depth").alias("depth")), "candidates")
     involved = candidates.select(F.explode(F.array("node", "other")).alias("doc_id")).distinct()
-    texts = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
-        "candidates",
-    )
+    texts = _picked(docs.select(F.col("doc_id").cast("long"), "text"), involved).dropDuplicates(["doc_id"])
+    texts = stored(texts, "candidates")
     promising = Window.partitionBy("node").orderBy(F.desc("depth"), "other")
     firsts = candidates.withColumn("nth", F.row_number().over(promising)).where("nth = 1")
     links = stored(_linked(firsts, texts, shingle_words, percent), "links")
