@@ -12,6 +12,9 @@ sets' similarity (shared / all shingles) reaches a threshold.
    centre of its region at each depth, the node on the path that most others take.
 3. Candidates are confirmed on the full shingle sets, the most promising one of
    each node first. What these links already connect needs no second look.
+4. In a crowded region a node does not meet all others. So crowded nodes that are
+   not connected yet are also joined on their rarest shingles, which every linked
+   pair must share, and these candidates are confirmed as well.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ TREES, DEPTH, LEAST_DEPTH = 20, 6, 3
 REACH = 3
 #: Bits of the map that picks texts, in words of 64: at most 524,288 rows, or some 10 MB, at any size of the corpus.
 MAP_BITS = 1 << 25
+#: Bits of a shingle's place in the table that tells common shingles from rare ones: 4 MB at any size of the corpus.
+COUNT_BITS = 20
 _FACTORS = np.random.default_rng(4).integers(0, 1 << 63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -87,10 +92,14 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of a sorted run of signatures: ``node``, ``other`` and the length of their common prefix."""
+    """Candidate pairs of a sorted run of signatures: ``node``, ``other`` and the length of their common prefix.
+
+    A node that may share a prefix with others it does not meet here, be it in a
+    crowded region or in one that the run's ends may cut, is also paired with itself.
+    """
     table = pa.Table.from_batches(batches)
     n = table.num_rows
-    if n < 2:
+    if not n:
         return
     node = table["node"].to_numpy()
     keys = np.frombuffer(b"".join(table["key"].to_pylist()), ">u2").reshape(n, DEPTH + 1)  # the tree, then its values
@@ -116,8 +125,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.flatnonzero(centre != np.arange(n))
         found.append((node[at], node[centre[at]], np.full(len(at), d)))
     a, b, depth = (np.concatenate(x) for x in zip(*found, strict=True))
+    widest = region[LEAST_DEPTH]
+    crowded = node[(np.bincount(widest)[widest] > REACH + 1) | (widest == widest[0]) | (widest == widest[-1])]
     different = a != b
-    pairs = pa.table({"node": a[different], "other": b[different], "depth": depth[different]})
+    pairs = pa.table({
+        "node": np.concatenate([a[different], crowded]), "other": np.concatenate([b[different], crowded]),
+        "depth": np.concatenate([depth[different], np.zeros(len(crowded), np.int64)]),
+    })
     pairs = pairs.group_by(["node", "other"]).aggregate([("depth", "sum")]).rename_columns(["node", "other", "depth"])
     yield from pairs.to_batches(max_chunksize=100_000)
 
@@ -160,6 +174,65 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return joined.mapInArrow(confirm, "a long, b long")
 
 
+def _sharing_rare_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs (``node``, ``other``) of ``docs`` in different components that can reach the similarity.
+
+    ``docs`` has ``node``, ``text`` and ``component``. All sets are sorted in one
+    order, rare shingles first. If the first shingle that two sets share has ``i``
+    shingles before it in a set of ``n``, they share at most ``n - i``. That bounds
+    the size of the other set, and leaves only the first shingles of each set as
+    places to meet. Sets that share a template, but too little to be linked, have
+    enough rare shingles to never meet on the template's.
+    """
+
+    def place(sets: np.ndarray) -> np.ndarray:
+        return (mixed(sets) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                sets, _ = shingle_sets(words_of(part["text"], lower=True), size)
+                counts += np.bincount(place(sets), minlength=len(counts))
+        some = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["place", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(1 << COUNT_BITS, np.uint32)
+    common[counted["place"].to_numpy()] = np.minimum(counted["n"].to_numpy(), (1 << 32) - 1)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                sets, first = shingle_sets(words_of(part["text"], lower=True), size)
+                counts = np.diff(first)
+                owner = np.repeat(np.arange(part.num_rows), counts)
+                sets = sets[np.lexsort((sets, common[place(sets)], owner))]
+                n = counts[owner]
+                most = (n - np.arange(len(sets)) + first[owner]) * (100 + percent) // percent - n
+                at = np.flatnonzero(100 * most >= percent * n)
+                rows = part.select(["node", "component"]).take(pa.array(owner[at]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(sets[at].view(np.int64)), *rows.columns, pa.array(n[at]), pa.array(most[at])],
+                    names=["shingle", "node", "component", "n", "most"],
+                )
+
+    places = stored(docs.select("node", "text", "component").mapInArrow(
+        rarest, "shingle long, node long, component long, n long, most long"), "candidates")
+    useful = places.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least_n"), F.max("most").alias("most_n")
+    ).where("low < high and least_n <= most_n")
+    places = stored(places.join(useful, "shingle").where("n <= most_n and least_n <= most").select(places.columns), "candidates")
+    # One side of each pair is outside the shingle's largest component, whose members need not meet each other.
+    members = places.groupBy("shingle", "component").count()
+    largest = members.groupBy("shingle").agg(F.max_by("component", "count").alias("largest"))
+    x, y = places.join(largest, "shingle").where("component != largest").alias("x"), places.alias("y")
+    meet = F.expr("x.shingle = y.shingle and x.component != y.component and x.n <= y.most and y.n <= x.most")
+    return x.join(y, meet).select(
+        F.greatest("x.node", "y.node").alias("node"), F.least("x.node", "y.node").alias("other")
+    ).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per row: ``doc_id, n_shingles, component_id`` (smallest ``doc_id`` reachable over links) and ``kept``.
 
@@ -183,8 +256,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     candidates = forest.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(
         _neighbours, "node long, other long, depth long"
     )
-    candidates = stored(candidates.groupBy("node", "other").agg(F.sum("depth").alias("depth")), "candidates")
-    involved = candidates.select(F.explode(F.array("node", "other")).alias("doc_id")).distinct()
+    met = stored(candidates.groupBy("node", "other").agg(F.sum("depth").alias("depth")), "candidates")
+    candidates, crowded = met.where("node != other"), met.where("node = other").select("node")
+    involved = met.select(F.explode(F.array("node", "other")).alias("doc_id")).distinct()
     texts = _picked(docs.select(F.col("doc_id").cast("long"), "text"), involved).dropDuplicates(["doc_id"])
     texts = stored(texts, "candidates")
     promising = Window.partitionBy("node").orderBy(F.desc("depth"), "other")
@@ -199,7 +273,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .join(known, "node", "left").where(F.col("group") != component)
         .select(F.greatest("node", "first").alias("node"), F.least("node", "first").alias("other")).distinct()
     )
-    more = stored(_linked(rest, texts, shingle_words, percent), "links")
+    unmet = crowded.join(texts.withColumnRenamed("doc_id", "node"), "node").join(known, "node", "left")
+    unmet = _sharing_rare_shingles(unmet.select("node", "text", component.alias("component")), shingle_words, percent)
+    more = stored(_linked(rest.union(unmet).distinct(), texts, shingle_words, percent), "links")
     groups = connected_components(more.union(known.select("node", "component")))
     sets = nodes.join(groups, "node", "left").select("set_code", component.alias("component_id"))
     return (

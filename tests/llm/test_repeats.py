@@ -51,6 +51,20 @@ def test_groups_match_comparing_all_pairs(spark, size):
     assert sorted(map(tuple, got)) == [(i, len(sets[i]), group[i], group[i] == i) for i in range(len(texts))]
 
 
+def test_near_copies_within_a_shared_template(spark):
+    """Made-up letters: all share most of their words, but only the two of each pair are similar enough."""
+    template = " ".join(f"t{i}" for i in range(204))  # 200 shingles
+    texts = {}
+    for i in range(3000):
+        both = " ".join(f"p{i}x{k}" for k in range(8))
+        for side in range(2):
+            texts[2 * i + side] = " ".join([template, both, *[f"s{i}x{side}x{k}" for k in range(22)]])
+    # Of 230 shingles each, a pair shares 208 (0.825), any other two letters 200 (0.769).
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8)
+    got = near_duplicate_groups(frame).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in texts}
+
+
 def test_groups_of_odd_rows(spark):
     rows = [(None, "a b c d e f", "", ""), (5, "a b c d e f", "", ""), (5, "a b c d e f", "", ""), (7, "A b c d e f", "", "")]
     got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
