@@ -25,6 +25,8 @@ from cardlake.llm.store import stored
 
 #: Vectors per block.
 BLOCK = 16_384
+#: Vectors that a range holds at least, for each result asked for; a small table is a single range.
+PER_RESULT = 20
 
 
 def hilbert_keys(grid: np.ndarray, bits: int) -> np.ndarray:
@@ -69,7 +71,8 @@ class Curves:
             corner = low - rng.random(axes.shape[1]) * span
             order = [axes, corner, 2 * span]
             keys = np.sort(self._keys(sample, order))
-            limits = keys[np.linspace(0, len(keys), ranges + 1)[1:-1].astype(int)]
+            # Each limit once: an empty range would keep those on both sides of it apart.
+            limits = np.unique(keys[np.linspace(0, len(keys), ranges + 1)[1:-1].astype(int)])
             self.orders.append((*order, limits))
 
     def _keys(self, vectors: np.ndarray, order: list) -> np.ndarray:
@@ -90,7 +93,8 @@ def nearest_neighbours(
 
     ``vectors`` has ``vec_id`` and ``vector``; queries are its rows for which
     ``is_query`` holds, and a query is never its own result. Ties go to the
-    smaller ``vec_id``. The curves are fitted to at most ``sample`` rows.
+    smaller ``vec_id``. The curves are fitted to at most ``sample`` rows and cut
+    into at most ``ranges`` ranges.
 
     Vectors that are null, empty, zero, or hold null or non-finite components
     take no part, nor do those of another length than most. Of equal vectors
@@ -106,6 +110,7 @@ def nearest_neighbours(
     if widths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size("vector") == widths["width"])
+    ranges = max(1, min(ranges, widths["count"] // (PER_RESULT * k)))
     sampled = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow()
     curves = Curves(matrix(sampled["vector"]), orders, ranges)
 

@@ -57,6 +57,14 @@ def test_nearest_neighbours_find_most_and_measure_exactly(spark):
     assert [v for _, v in copies] == list(range(10))  # ties go to the smallest ids
 
 
+@pytest.mark.parametrize("n", [2, 12, 40])
+def test_nearest_neighbours_in_a_small_table_are_complete(spark, n):
+    vectors = list(np.random.default_rng(n).normal(size=(n, 12)))
+    got = nearest_neighbours(spark.createDataFrame(_rows(vectors), SCHEMA), F.lit(True), 10).collect()
+    want = _best(vectors, 1, 10, lambda a, b: float(np.linalg.norm(a - b)), True, _whole)
+    assert sorted(r[:3] for r in got) == sorted(r[:3] for r in want)
+
+
 @pytest.mark.parametrize("search", [nearest_neighbours, highest_products])
 def test_no_usable_vector(spark, search):
     for rows in ([], _rows([None, [None]])):
