@@ -74,6 +74,10 @@ _SPELLED = re.compile(rf"\b{_DIGIT}(?:[ ,-]{{1,2}}{_DIGIT}){{2,}}\b", re.IGNOREC
 _SPELLED_DIGIT = re.compile(_DIGIT, re.IGNORECASE)
 _IN_BRACKETS = re.compile(r" ?[\[({<] ?(at|dot) ?[\])}>] ?", re.IGNORECASE)
 _SPOKEN = re.compile(r"(?<=[A-Za-z0-9]) at (?:[A-Za-z0-9-]+ dot )+[A-Za-z0-9-]+", re.IGNORECASE)
+#: The same after a plain or bracketed sign, where the host may also have plain and bracketed dots.
+_SPOKEN_HOST = re.compile(
+    r"(?:[@＠]|[\[({<] ?at ?[\])}>] ?)(?:[A-Za-z0-9-]++(?:[.．]| dot | ?[\[({<] ?dot ?[\])}>] ?))+[A-Za-z0-9-]++", re.IGNORECASE
+)
 _SPOKEN_SIGN = re.compile(r" (at|dot) ", re.IGNORECASE)
 _SIGNS = {"at": "@", "dot": "."}
 
@@ -81,7 +85,8 @@ _SIGNS = {"at": "@", "dot": "."}
 def _rewrites(text: str) -> list[tuple[int, int, str]]:
     """Stretches of ``text`` that stand for something shorter, in order and without overlap."""
     found = [(*m.span(), _SIGNS[m[1].lower()]) for m in _IN_BRACKETS.finditer(text)]
-    for address in _SPOKEN.finditer(text) if " dot " in text.lower() else ():
+    spoken = (_SPOKEN, _SPOKEN_HOST) if " dot " in text.lower() else ()
+    for address in (m for pattern in spoken for m in pattern.finditer(text)):
         found += [(*m.span(), _SIGNS[m[1].lower()]) for m in _SPOKEN_SIGN.finditer(text, *address.span())]
     for run in _SPELLED.finditer(text):
         found += [(*m.span(), _DIGITS[m[0].lower()]) for m in _SPELLED_DIGIT.finditer(text, *run.span())]

@@ -45,7 +45,9 @@ def test_plain_identifiers_match_the_patterns(text):
 
 # Made-up identifiers in disguise; the number passes the check of card numbers.
 @pytest.mark.parametrize("text,kind,source", [
-    ("ask jo.doe [at] mail (dot) example dot com", "email", "jo.doe [at] mail (dot) example"),
+    ("ask jo.doe [at] mail (dot) example dot com", "email", "jo.doe [at] mail (dot) example dot com"),
+    ("ask jo [at] example dot com", "email", "jo [at] example dot com"),
+    ("ask jo@example dot com", "email", "jo@example dot com"),
     ("ask jo at mail dot example dot com now", "email", "jo at mail dot example dot com"),
     ("ask jo＠mаil.example.com", "email", "jo＠mаil.example.com"),
     ("call +1 five five five 010 two three four nine.", "phone", "+1 five five five 010 two three four nine"),
