@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,12 +94,12 @@ def nearest_neighbours(
 
     ``vectors`` has ``vec_id`` and ``vector``; queries are its rows for which
     ``is_query`` holds, and a query is never its own result. Ties go to the
-    smaller ``vec_id``. The curves are fitted to at most ``sample`` rows and cut
-    into at most ``ranges`` ranges.
+    smaller ``vec_id``. The curves are fitted to at most ``sample`` rows
+    of each number of components and cut into at most ``ranges`` ranges.
 
     Vectors that are null, empty, zero, or hold null or non-finite components
-    take no part, nor do those of another length than most. Of equal vectors
-    only the ``k + 1`` smallest ``vec_id`` can be results, so only those are
+    take no part, and a query meets vectors of its own number of components only.
+    Of equal vectors only the ``k + 1`` smallest ``vec_id`` can be results, so only those are
     indexed. Other columns are ignored. An empty table gives no rows.
     """
     spark = vectors.sparkSession
@@ -106,24 +107,26 @@ def nearest_neighbours(
     usable = vectors.where(
         is_usable("vector") & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull()
     ).select("vec_id", "vector", is_query.alias("asked"))
-    widths = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if widths is None:
+    widths = usable.groupBy(F.size("vector").alias("width")).count().orderBy("width").collect()
+    if not widths:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    usable = usable.where(F.size("vector") == widths["width"])
-    ranges = max(1, min(ranges, widths["count"] // (PER_RESULT * k)))
-    sampled = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow()
-    curves = Curves(matrix(sampled["vector"]), orders, ranges)
+    curves = {}
+    for width, count in widths:
+        alike = usable.where(F.size("vector") == width)
+        sampled = alike.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow()
+        curves[width] = Curves(matrix(sampled["vector"]), orders, max(1, min(ranges, count // (PER_RESULT * k))))
 
     def placed(reach: int):
         """Rows in their range of every order, and in ``reach`` ranges on both sides."""
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for order, found in enumerate(curves.ranges(matrix(batch["vector"]))):
+            for batch, width in ((b, w) for b in batches for w in pc.unique(pc.list_value_length(b["vector"])).to_pylist()):
+                alike = batch.filter(pc.equal(pc.list_value_length(batch["vector"]), width))
+                for order, found in enumerate(curves[width].ranges(matrix(alike["vector"]))):
                     for side in range(-reach, reach + 1):
                         at = np.flatnonzero((found + side >= 0) & (found + side < ranges))
-                        cells = order * ranges + found[at] + side
-                        rows = batch.take(pa.array(at))
+                        cells = (width * orders + order) * ranges + found[at] + side
+                        rows = alike.take(pa.array(at))
                         yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int64)), *rows.columns], names=["cell", *rows.schema.names])
 
         return place

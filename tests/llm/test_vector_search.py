@@ -65,6 +65,17 @@ def test_nearest_neighbours_in_a_small_table_are_complete(spark, n):
     assert sorted(r[:3] for r in got) == sorted(r[:3] for r in want)
 
 
+def test_nearest_neighbours_of_each_length(spark):
+    rng = np.random.default_rng(9)
+    vectors = [rng.normal(size=12 if i % 3 else 5) for i in range(60)]
+    got = nearest_neighbours(spark.createDataFrame(_rows(vectors), SCHEMA), F.lit(True), 4).collect()
+    want = []
+    for width in (5, 12):
+        alike = [v if len(v) == width else None for v in vectors]
+        want += _best(alike, 1, 4, lambda a, b: float(np.linalg.norm(a - b)), True, _whole)
+    assert sorted(r[:3] for r in got) == sorted(r[:3] for r in want)
+
+
 @pytest.mark.parametrize("search", [nearest_neighbours, highest_products])
 def test_no_usable_vector(spark, search):
     for rows in ([], _rows([None, [None]])):
