@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.llm.words import mixed, runs, slices, words_of
@@ -40,13 +40,14 @@ def learn(texts: pa.Array, labels: np.ndarray, passes: int = 4, rate: float = 2.
     Follow-the-regularised-leader (FTRL-proximal): each weight has its own
     learning rate and stays zero until its gradients outweigh ``l1``.
     """
-    found, first = features(texts)
     leader, squares = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     rng = np.random.default_rng(1)
     rows = []
-    for i in range(len(labels)):
-        at, counts = np.unique(found[first[i] : first[i + 1]], return_counts=True)
-        rows.append((np.append(at, 1 << BITS), np.append(counts / np.sqrt(np.square(counts).sum() or 1), 1.0)))
+    for part in slices(pa.record_batch({"text": texts})):
+        found, first = features(part["text"])
+        for start, end in zip(first[:-1], first[1:], strict=True):
+            at, counts = np.unique(found[start:end], return_counts=True)
+            rows.append((at.astype(np.int32), counts.astype(np.int32)))
 
     def weights(at) -> np.ndarray:
         z = leader[at]
@@ -54,7 +55,9 @@ def learn(texts: pa.Array, labels: np.ndarray, passes: int = 4, rate: float = 2.
 
     for _ in range(passes):
         for i in rng.permutation(len(labels)):
-            at, x = rows[i]
+            at, counts = rows[i]
+            x = np.append(counts / np.sqrt(np.square(counts, dtype=np.int64).sum() or 1), 1.0)
+            at = np.append(at, 1 << BITS)
             w = weights(at)
             gradient = (1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - labels[i]) * x
             grown = squares[at] + gradient**2
@@ -74,18 +77,23 @@ def scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(total / np.maximum(length, 1) + weights[-1], -30, 30)))
 
 
-def train_quality_model(labelled: DataFrame, sample: int = 8_000) -> np.ndarray:
+def train_quality_model(labelled: DataFrame, sample: int = 8_000, sample_bytes: int = 64 << 20) -> np.ndarray:
     """Learn from ``text`` and ``label`` (0 or 1) of at most ``sample`` rows, chosen by a hash of ``doc_id``.
 
+    The sample's texts take at most ``sample_bytes`` together, and none of them
+    more than a sixteenth of that, so that one task can hold them.
     Rows without a label or a text are skipped. Without any row the model
     scores every text 0.5. One task learns from the sample, and only the
     weights, a megabyte, come back.
     """
-    rows = labelled.where(F.col("label").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", F.col("label").cast("double"))
+    usable = F.col("label").isNotNull() & (F.octet_length("text") <= sample_bytes // 16)
+    rows = labelled.where(usable).select("doc_id", "text", F.col("label").cast("double"))
     # The smallest hashes are chosen. Those above twice the expected limit go first, so that not every task sends ``sample`` texts.
     share = min(1.0, 2 * sample / max(1, rows.count()))
     likely = rows.where(F.xxhash64("doc_id") <= min(2**63 - 1, int(share * 2**64) - 2**63))
-    chosen = likely.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    so_far = F.sum(F.octet_length("text").cast("long")).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    chosen = likely.orderBy(*order).limit(sample).withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes).drop("so_far")
 
     def learned(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id").combine_chunks()

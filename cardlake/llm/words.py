@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +34,20 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(31))
 
 
+@lru_cache(maxsize=2)
+def _slice_powers(base: int) -> np.ndarray:
+    return _all_powers(base, SLICE_BYTES + 1)
+
+
+def _all_powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, out=steps)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    known = _powers.__dict__.get(base, np.ones(1, np.uint64))
-    if len(known) < n:
-        steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
-        steps[0] = 1
-        known = _powers.__dict__[base] = np.cumprod(steps)
-    return known[:n]
+    """The first ``n`` powers of ``base``. A worker keeps those for a slice; a longer text gets its own for a while."""
+    return _slice_powers(base)[:n] if n <= SLICE_BYTES + 1 else _all_powers(base, n)
 
 
 def _codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
