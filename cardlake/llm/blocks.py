@@ -1,9 +1,9 @@
 """Top-k search of a set of queries over blocks of vectors.
 
-Vectors and queries are dealt into cells by the caller. A cell of any size is
-split into blocks of bounded size; the queries of the cell go to each of its
-blocks. A task compares one block with its queries by matrix products and keeps
-each query's best ``k`` rows, and a last step merges the bests of all blocks.
+Vectors and queries are dealt into cells by the caller. The vectors of a cell
+are split into blocks of bounded size, and its queries into parts of bounded
+size. A task compares one block with one part by matrix products and keeps each
+query's best ``k`` rows, and a last step merges the bests of all blocks.
 Only those few rows per query and block are shuffled, never all pairs.
 """
 
@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Queries in a part.
+QUERIES = 1_024
+
+
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """A list column of equal lengths as a matrix of doubles."""
     rows = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -37,12 +41,14 @@ def search_blocks(
     score_type: str,
     blocks: DataFrame,
 ) -> DataFrame:
-    """Compare the queries of each cell with each block of the cell.
+    """Compare the queries of each cell with the vectors of the cell.
 
     ``vectors`` have ``cell`` and ``vec_id``, ``queries`` have ``cell`` and
-    ``query_id``; ``blocks`` has one row per cell: ``cell`` and its number of
-    blocks ``n_blocks``. ``compare`` takes a block's vectors and queries and
-    returns query ids, vector ids and scores of the rows to keep.
+    ``query_id``; ``blocks`` has one row per cell: ``cell``, and into how many
+    blocks and parts its vectors and queries are split, ``n_blocks`` and
+    ``n_parts``. Cells that are not in it are left out. ``compare`` takes the
+    vectors of a block and the queries of a part, and returns query ids, vector
+    ids and scores of the rows to keep.
     """
 
     kind = pa.int64() if score_type == "long" else pa.float64()
@@ -57,13 +63,14 @@ def search_blocks(
         return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()),
                          "score": pa.array(found[2]).cast(kind)})
 
-    count = F.broadcast(blocks)
-    dealt = vectors.join(count, "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("n_blocks")))
-    each_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
-    asked = queries.join(count, "cell").withColumn("block", each_block)
+    def each(count: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    dealt = vectors.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("n_blocks"))).withColumn("part", each("n_parts"))
+    asked = queries.join(blocks, "cell").withColumn("part", F.pmod(F.xxhash64("query_id"), F.col("n_parts"))).withColumn("block", each("n_blocks"))
     return (
         dealt.unionByName(asked, allowMissingColumns=True)
-        .groupBy("cell", "block")
+        .groupBy("cell", "block", "part")
         .applyInArrow(one_block, f"query_id long, vec_id long, score {score_type}")
     )
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.llm.blocks import best, is_usable, keep_best, matrix, search_blocks
+from cardlake.llm.blocks import QUERIES, best, is_usable, keep_best, matrix, search_blocks
 from cardlake.llm.store import stored
 
 #: Vectors per block.
@@ -135,9 +135,12 @@ def nearest_neighbours(
     index = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("vec_id", "vector")
     index = stored(index.mapInArrow(placed(0), f"cell long, vec_id long, vector {kind}"), "nearest")
     asked = usable.where("asked").select(F.col("vec_id").alias("query_id"), "vector")
-    asked = asked.mapInArrow(placed(1), f"cell long, query_id long, vector {kind}")
+    asked = stored(asked.mapInArrow(placed(1), f"cell long, query_id long, vector {kind}"), "asked")
     blocks = index.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks"))
-    found = search_blocks(index, asked, lambda rows, queries: _distances(rows, queries, k), "double", blocks)
+    parts = asked.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES).alias("n_parts"))
+    # At most as many cells as ranges in all orders.
+    cells = F.broadcast(blocks.join(parts, "cell"))
+    found = search_blocks(index, asked, lambda rows, queries: _distances(rows, queries, k), "double", cells)
     return best(found.dropDuplicates(["query_id", "vec_id"]), k, highest=False)
 
 

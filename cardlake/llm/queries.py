@@ -1,7 +1,7 @@
 """The operators applied to the tables of a folder, one query per operator.
 
 Each query takes ``(spark, folder)`` and reads ``<folder>/documents.parquet``,
-``labels.parquet`` or ``embeddings.parquet`` whole. Where an operator returns
+``labels.parquet``, ``embeddings.parquet`` or ``pages.parquet`` whole. Where an operator returns
 texts or token ids, the query returns checksums of them, so that results stay
 small and can be compared.
 """
@@ -22,6 +22,7 @@ from cardlake.llm.sentence_pieces import decode_sentence_pieces, encode_sentence
 from cardlake.llm.token_counts import count_tokens
 from cardlake.llm.token_files import read_token_files, write_token_files
 from cardlake.llm.top_products import highest_products
+from cardlake.llm.web_archives import find_captures, read_captures, write_web_archives
 from cardlake.plans.workspace import new_folder
 
 
@@ -115,3 +116,12 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("sent") / 4, F.lit(0)).cast("long").alias("n_pieces"),
         F.crc32(F.coalesce("sent", F.to_binary(F.lit(""), F.lit("hex")))).alias("ids_crc32"), F.crc32("text").alias("text_crc32"),
     )
+
+
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives, looked up by their URLs and read back: size and digest of each page, and what it repeats."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    path = new_folder(spark, "web-archives")
+    write_web_archives(pages, path)
+    records = read_captures(path, find_captures(spark, path, pages.select("url")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

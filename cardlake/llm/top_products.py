@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.blocks import best, is_usable, keep_best, matrix, search_blocks
+from cardlake.llm.blocks import QUERIES, best, is_usable, keep_best, matrix, search_blocks
 from cardlake.llm.store import stored
 
 #: Longest vectors from which the first limits come, and vectors per block.
@@ -88,7 +88,7 @@ def highest_products(vectors: DataFrame, is_query: F.Column, k: int) -> DataFram
         "products",
     )
     cells = F.col("width") * 100_000 + F.col("bucket")
-    buckets = usable.groupBy(cells.alias("cell"), "width").agg(F.max("length").alias("longest"), F.count("*").alias("n")).collect()
+    buckets = usable.groupBy(cells.alias("cell"), "width").agg(F.max("length").alias("longest"), F.count("*").alias("n"), F.count_if("asked").alias("asks")).collect()
     if not buckets:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     seeds: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -114,9 +114,12 @@ def highest_products(vectors: DataFrame, is_query: F.Column, k: int) -> DataFram
     known = F.array(*[F.struct(F.lit(b["cell"]).alias("cell"), F.lit(b["width"]).alias("width"), F.lit(b["longest"]).alias("longest")) for b in buckets])
     reached = F.filter(known, lambda b: (b["width"] == F.col("width")) & (b["longest"] * F.col("length") * (1 + 1e-9) >= F.col("limit")))
     asked = limited.select("query_id", "vector", "length", "limit", F.explode(F.transform(reached, lambda b: b["cell"])).alias("cell"))
-    sizes = spark.createDataFrame([(b["cell"], -(-b["n"] // BLOCK)) for b in buckets], "cell long, n_blocks long")
+    asks = {width: sum(b["asks"] for b in buckets if b["width"] == width) for width in seeds}
+    sizes = spark.createDataFrame(
+        [(b["cell"], -(-b["n"] // BLOCK), max(1, -(-asks[b["width"]] // QUERIES))) for b in buckets], "cell long, n_blocks long, n_parts long"
+    )
     found = search_blocks(
         usable.select(cells.alias("cell"), "vec_id", "vector", "length"), asked,
-        lambda rows, queries: _products(rows, queries, k), "long", sizes,
+        lambda rows, queries: _products(rows, queries, k), "long", F.broadcast(sizes),
     )
     return best(found, k, highest=True)
