@@ -127,7 +127,8 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     conversation that ends there.
     """
     prefixes = stored(_prefixes(turns, conversations), "prefixes")
-    width = 1 << max(10, min(MOST_CELLS, CELLS_PER_TURN * prefixes.count()).bit_length() - 1)
+    total = prefixes.count()
+    width = 1 << max(10, min(MOST_CELLS, CELLS_PER_TURN * total).bit_length() - 1)
     often = prefixes.sparkSession.sparkContext.broadcast(_often(prefixes, width))
 
     def screened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,14 +148,17 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     tails = screen.where("in_tail").select("conv_id", "depth", F.col("conv_id").alias("parent_conv_id"), *alone)
 
     shared = screen.where("not single and not in_tail")
-    groups = shared.groupBy("digest").agg(
+    groups = stored(shared.groupBy("digest").agg(
         F.min("conv_id").alias("first"), F.count("*").alias("members"), F.count_if("last").alias("ends")
-    )
+    ), "groups")
+    # Of beginnings with more than a thousandth of all rows there are fewer than a thousand: their rows stay where they are.
+    frequent = F.broadcast(groups.where(F.col("members") * 1000 > total))
+    others = shared.join(frequent.select("digest"), "digest", "left_anti").join(groups, "digest")
     columns = ["conv_id", "depth", "digest", "size", "last", "single", "first", "members", "ends"]
     tops = screen.where("single and not in_tail").select(
         "*", F.col("conv_id").alias("first"), one.alias("members"), F.col("last").cast("long").alias("ends")
     )
-    known = shared.join(groups, "digest").select(columns).unionByName(tops.select(columns))
+    known = shared.join(frequent, "digest").select(columns).unionByName(others.select(columns)).unionByName(tops.select(columns))
 
     # A conversation accounts for the nodes of which it is the first member: the deepest ones on its way.
     upwards = Window.partitionBy("conv_id").orderBy(F.desc("depth"))
