@@ -248,5 +248,7 @@ def read_captures(path: str, places: DataFrame) -> DataFrame:
                 yield _rows([_parsed(zlib.decompress(stretch[a - start : a - start + n], 31)) for _, a, n in places[i:to]], _RECORDS)
                 i = to
 
-    together = places.repartition("file", F.floor(F.col("at") / (16 * READ_BYTES))).sortWithinPartitions("file", "at")
+    places = stored(places, "places")
+    tasks = -(-(places.agg(F.sum("length")).first()[0] or 1) // (8 * READ_BYTES))
+    together = places.repartition(tasks, "file", F.floor(F.col("at") / (8 * READ_BYTES))).sortWithinPartitions("file", "at")
     return together.select("file", "at", "length").mapInArrow(read, _RECORDS)
