@@ -10,7 +10,7 @@ row count of the left side is preserved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions import full_name, shift_seconds
@@ -131,7 +131,8 @@ def owner_timeline(cards: DataFrame, accounts: DataFrame, clients: DataFrame) ->
     known = [F.col("known_from").alias("kf"), F.col("known_to").alias("kt")] if dated else []
     split = _known_segments if dated else _segments
     segs = cards.where(F.col("effective_from") <= F.col("effective_to")).select(
-        "card_num", F.col("effective_from").alias("s"), F.col("effective_to").alias("e"), "account_num", *known
+        "card_num", F.col("effective_from").alias("s"), F.col("effective_to").alias("e"), "account_num",
+        (F.col("deleted_flg") == "Y").alias("card_deleted"), *known,
     )
     segs = split(segs, accounts, "account_num", "account_num", {"valid_to": "valid_to", "client": "client_id"})
     segs = split(
@@ -152,6 +153,7 @@ def owner_timeline(cards: DataFrame, accounts: DataFrame, clients: DataFrame) ->
         "card_num",
         F.col("s").alias("seg_from"),
         F.col("e").alias("seg_to"),
+        "card_deleted",
         "account_num",
         "valid_to",
         "client_id",
@@ -163,6 +165,23 @@ def owner_timeline(cards: DataFrame, accounts: DataFrame, clients: DataFrame) ->
     )
 
 
+OWNER_VALUES = ["card_deleted", "account_num", "valid_to", "client_id", "passport_num", "passport_valid_to", "phone", "fio"]
+
+
+def longest_runs(timeline: DataFrame) -> DataFrame:
+    """An owner timeline with adjoining segments of equal values joined into one."""
+    w = Window.partitionBy("card_num").orderBy("seg_from")
+    before = F.lag(F.struct("seg_to", *OWNER_VALUES)).over(w)
+    goes_on = F.col("_before").isNotNull() & (shift_seconds("_before.seg_to", 1) == F.col("seg_from"))
+    for value in OWNER_VALUES:
+        goes_on &= F.col(value).eqNullSafe(F.col(f"_before.{value}"))
+    runs = timeline.withColumn("_before", before).withColumn("_run", F.sum(F.when(goes_on, 0).otherwise(1)).over(w))
+    joined = runs.groupBy("card_num", "_run").agg(
+        F.min("seg_from").alias("seg_from"), F.max("seg_to").alias("seg_to"), *[F.first(v).alias(v) for v in OWNER_VALUES]
+    )
+    return joined.select("card_num", "seg_from", "seg_to", *OWNER_VALUES)
+
+
 def owner_at(
     df: DataFrame, timeline: DataFrame, card_col: str = "card_num", ts: str = "trans_date", as_of: str | None = None
 ) -> DataFrame:

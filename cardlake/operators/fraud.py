@@ -42,6 +42,7 @@ def line_hits(
     types: tuple[str, ...] = ("1", "2"),
     respect_entry_dt: bool = False,
     through_day: bool = False,
+    evidence: bool = False,
 ) -> DataFrame:
     """Type 1 and 2 report rows from staged lines that carry their owner, in one pass.
 
@@ -51,7 +52,8 @@ def line_hits(
     ``respect_entry_dt`` counts a listing only from its entry date (NULL entry
     dates always count); ``through_day`` keeps documents valid through their
     last day.  Each (type, trans_id) is reported once, from its earliest
-    hitting date and line.
+    hitting date and line.  ``evidence`` adds the account, the documents' end
+    dates and the listing by which the row was judged.
     """
     bl = blacklist.select(
         F.col("passport_num").alias("_bl_passport"),
@@ -75,7 +77,9 @@ def line_hits(
         "transaction_date",
         *nulls_last_key("amount", "card_num", "oper_type", "oper_result", "terminal"),
     )
-    value = F.struct("trans_date", "passport_num", "fio", "phone", "business_date")
+    judged_by = {"account_num": "account_num", "valid_to": "valid_to", "passport_valid_to": "passport_valid_to",
+                 "_bl_load": "listed_dt", "_bl_entry": "entry_dt"} if evidence else {}
+    value = F.struct("trans_date", "passport_num", "fio", "phone", "business_date", *judged_by)
     best = hits.groupBy("event_type", "trans_id").agg(
         F.min(F.struct(order_key.alias("k"), value.alias("v"))).alias("b")
     )
@@ -87,6 +91,7 @@ def line_hits(
         F.col("b.v.phone").alias("phone"),
         "event_type",
         F.col("b.v.business_date").alias("report_dt"),
+        *[F.col(f"b.v.{column}").alias(name) for column, name in judged_by.items()],
     )
 
 
@@ -195,8 +200,8 @@ def probing_candidates(
     )
 
 
-def with_owner_report(hits: DataFrame, owners: DataFrame, event_type: str) -> DataFrame:
-    """Report columns for sequence hits, owners looked up at the hit's time."""
+def with_owner_report(hits: DataFrame, owners: DataFrame, event_type: str | None = None) -> DataFrame:
+    """Report columns for sequence hits, owners looked up at the hit's time; the hits may bring their ``event_type``."""
     owned = owner_at(hits, owners)
     cols = [
         "trans_id",
@@ -204,7 +209,7 @@ def with_owner_report(hits: DataFrame, owners: DataFrame, event_type: str) -> Da
         F.col("passport_num").alias("passport"),
         "fio",
         "phone",
-        F.lit(event_type).alias("event_type"),
+        F.lit(event_type).alias("event_type") if event_type else "event_type",
     ]
     if "report_dt" in hits.columns:
         cols.append("report_dt")

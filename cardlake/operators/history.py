@@ -49,6 +49,8 @@ from cardlake.functions import end_of_time, midnight, next_second, null_safe_dif
 from cardlake.schemas import ACCOUNT_ATTRIBUTES, CARD_ATTRIBUTES, CLIENT_ATTRIBUTES
 
 HISTORY_EXTRA = ["effective_from", "effective_to", "deleted_flg"]
+# Kept beside stored versions: the snapshots that opened and closed each, and when a load last wrote or closed it.
+LINEAGE = ["opened_on", "closed_on", "processed_dt"]
 
 
 @dataclass(frozen=True)
@@ -301,10 +303,11 @@ def apply_snapshot(
     Returns all versions.
     """
     if history is None:
-        return apply_to_open(None, snapshot, dim, snapshot_date, nonempty)
+        return apply_to_open(None, snapshot, dim, snapshot_date, nonempty).select(*dim.history_columns)
     history = history.select(*dim.history_columns)
     closed = history.where(F.col("effective_to") != end_of_time())
-    return closed.unionByName(apply_to_open(open_versions(history), snapshot, dim, snapshot_date, nonempty))
+    applied = apply_to_open(open_versions(history), snapshot, dim, snapshot_date, nonempty)
+    return closed.unionByName(applied.select(*dim.history_columns))
 
 
 def apply_to_open(
@@ -319,7 +322,8 @@ def apply_to_open(
     Closed versions never change, so a stored history can keep them in an
     append-only table and rewrite only the open ones.  Returns the versions
     that replace ``current``: the open versions afterwards plus the versions
-    this snapshot closed.
+    this snapshot closed, with their ``LINEAGE``.  ``processed_dt`` is NULL for
+    versions that the snapshot opened or closed, and kept for the others.
     """
     if nonempty is None:
         nonempty = not snapshot.isEmpty()
@@ -341,11 +345,16 @@ def apply_to_open(
             F.lit(None).cast("timestamp_ntz").alias("effective_to"),
             F.lit(None).cast("string").alias("deleted_flg"),
         )
+    for name, kind in (("opened_on", "date"), ("processed_dt", "timestamp_ntz")):
+        if name not in current.columns:
+            current = current.withColumn(name, F.lit(None).cast(kind))
     current = current.select(
         dim.key,
         F.struct(*dim.attributes).alias("old"),
         F.col("effective_from").alias("f"),
         (F.col("deleted_flg") == "Y").alias("tomb"),
+        "opened_on",
+        "processed_dt",
     )
     joined = current.join(snap, dim.key, "full_outer")
     has_old = F.col("f").isNotNull()
@@ -390,8 +399,20 @@ def apply_to_open(
         .when(~has_new & ~F.col("tomb") & F.lit(nonempty), delete)
         .otherwise(keep)
     )
-    changed = joined.select(dim.key, F.explode(outcome).alias("v")).select(dim.key, "v.*")
-    return changed.select(dim.key, "attrs.*", "effective_from", "effective_to", "deleted_flg")
+    changed = joined.select(dim.key, "f", "opened_on", "processed_dt", F.explode(outcome).alias("v"))
+    today = F.lit(snapshot_date).cast("date")
+    was_open = F.coalesce(F.col("v.effective_from") == F.col("f"), F.lit(False))  # every new version starts later
+    is_open = F.col("v.effective_to") == end_of_time()
+    return changed.select(
+        dim.key,
+        "v.attrs.*",
+        "v.effective_from",
+        "v.effective_to",
+        "v.deleted_flg",
+        F.when(was_open, F.col("opened_on")).otherwise(today).alias("opened_on"),
+        F.when(~is_open, today).alias("closed_on"),
+        F.when(was_open & is_open, F.col("processed_dt")).alias("processed_dt"),
+    )
 
 
 def _version(attrs: Column, start: Column, end: Column, flag) -> Column:

@@ -20,6 +20,7 @@ from cardlake.operators.staging import typed_lines
 from cardlake.plans.inputs import Inputs
 from cardlake.plans.tables import store_known_versions
 from cardlake.plans.workspace import new_folder
+from cardlake.sources import feeds
 
 DEFAULT_AS_OF = "2022-06-10 12:00:00"
 
@@ -293,3 +294,26 @@ def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
         staged.select("business_date", F.col("terminal").alias("value")), terminals_on, "txn_terminal"
     )
     return txn_card.unionByName(txn_terminal).unionByName(card_account).unionByName(account_client)
+
+
+def terminal_city_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminals whose rows within one workbook disagree on the city, over the plain and the regional workbooks."""
+    rows = feeds.terminal_rows(spark, folder).unionByName(feeds.regional_terminal_rows(spark, folder))
+    cities = rows.groupBy("file_name", "business_date", "terminal_id").agg(
+        F.sort_array(F.collect_set("terminal_city")).alias("cities"),
+        F.count("*").alias("rows"),
+        F.count_if(F.col("terminal_city").isNull()).alias("no_city"),
+    )
+    values = F.size("cities") + (F.col("no_city") > 0).cast("int")
+    return cities.where(values > 1)
+
+
+TERMINAL_CITY_CONFLICTS_SQL = r"""
+SELECT file_name, try_strptime(regexp_extract(file_name, '(\d{8})\.[A-Za-z0-9]+$', 1), '%d%m%Y')::DATE AS business_date, terminal_id,
+       coalesce(list_sort(list(DISTINCT terminal_city) FILTER (terminal_city IS NOT NULL)), []) AS cities,
+       count(*) AS rows, count(*) - count(terminal_city) AS no_city
+FROM (SELECT terminal_id, terminal_city, file_name FROM terminal_feed
+      UNION ALL SELECT terminal_id, terminal_city, file_name FROM terminal_region_feed)
+GROUP BY file_name, terminal_id
+HAVING count(DISTINCT terminal_city) + (count(*) > count(terminal_city))::INTEGER > 1
+"""

@@ -119,6 +119,11 @@ class Inputs:
         self.__dict__.setdefault("_materialized", set()).add(name)
         return self
 
+    def use_lineage(self, name: str, df: DataFrame) -> Inputs:
+        """Take a history with its lineage from an already stored copy."""
+        self.__dict__.setdefault("_lineage", {})[name] = df
+        return self
+
     def history(self, name: str) -> DataFrame:
         return {
             "clients": self.clients,
@@ -128,6 +133,8 @@ class Inputs:
         }[name]
 
     def history_with_lineage(self, name: str) -> DataFrame:
+        if name in self.__dict__.get("_lineage", {}):
+            return self.__dict__["_lineage"][name]
         dim = hist.DIMENSIONS[name]
         source, date_col = {
             "clients": (self.client_extracts, "extract_date"),

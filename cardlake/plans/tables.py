@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from cardlake.operators import facts as facts_ops
@@ -19,10 +20,13 @@ from cardlake.schemas import FACT_COLUMNS, REPORT_COLUMNS, TXN_COLUMNS
 STAGING_COLUMNS = ["trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal", "business_date"]
 
 
-def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored table, or None if it was never written; a table that cannot be read is an error."""
+def stored_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """A stored table, or None if it was never written; a table that cannot be read is an error.
+
+    With its ``schema`` given, Spark need not open a file to find it.
+    """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

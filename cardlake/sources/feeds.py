@@ -26,6 +26,16 @@ from cardlake.schemas import (
     TXN_COLUMNS,
 )
 
+#: The column with each feed's business date.
+DATE_COLUMNS = {
+    "transactions": "business_date",
+    "terminals": "business_date",
+    "passport_blacklist": "business_date",
+    "clients": "extract_date",
+    "accounts": "extract_date",
+    "cards": "extract_date",
+}
+
 
 def _read(spark: SparkSession, folder: str, table: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").select(*columns)
@@ -43,6 +53,12 @@ def terminal_rows(spark: SparkSession, folder: str) -> DataFrame:
     return df.withColumn("business_date", business_date("file_name"))
 
 
+def regional_terminal_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the workbooks joined from regional lists, ``terminal_region_feed.parquet``, with their business date."""
+    df = _read(spark, folder, "terminal_region_feed", TERMINAL_COLUMNS + ["file_name"])
+    return df.withColumn("business_date", business_date("file_name"))
+
+
 def blacklist_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Passport blacklist workbook rows with ``business_date`` from the workbook name."""
     df = _read(spark, folder, "blacklist_feed", BLACKLIST_COLUMNS + ["file_name"])

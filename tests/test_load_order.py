@@ -63,7 +63,7 @@ def test_partial_loads_keep_each_others_audit_rows(spark, renewed, tmp_path):
     wh, rows = Warehouse(spark, str(tmp_path / "wh")), day_feeds(spark, renewed, day(1))
     for feed in ("clients", "terminals"):
         wh.load_date(None, day(1), sources={feed: rows[feed]})
-    assert {r["step"] for r in wh.read("audit").collect()} == {"stage_clients", "stage_terminals"}
+    assert {r["step"] for r in wh.audit().collect()} == {"stage_clients", "stage_terminals"}
 
 
 def test_an_unreadable_table_is_an_error(spark, tmp_path):

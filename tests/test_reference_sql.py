@@ -3,10 +3,10 @@
 import duckdb
 import pytest
 
-from cardlake.plans import ingest
+from cardlake.plans import dimensions, ingest
 from tests.compare import assert_same_rows
 
-TABLES = ["txn_feed", "terminal_feed", "blacklist_feed", "client_snap", "account_snap", "card_snap"]
+TABLES = ["txn_feed", "terminal_feed", "blacklist_feed", "client_snap", "account_snap", "card_snap", "terminal_region_feed"]
 CASES = {
     "txn_staging": (ingest.txn_staging, ingest.TXN_STAGING_SQL),
     "txn_quarantine": (ingest.txn_quarantine, ingest.TXN_QUARANTINE_SQL),
@@ -21,6 +21,7 @@ CASES = {
     "terminal_freshness_gate": (ingest.terminal_freshness_gate, ingest.TERMINAL_FRESHNESS_GATE_SQL),
     "blacklist_delistings": (ingest.blacklist_delistings, ingest.BLACKLIST_DELISTINGS_SQL),
     "card_activity_daily": (ingest.card_activity_daily, ingest.CARD_ACTIVITY_DAILY_SQL),
+    "terminal_city_conflicts": (dimensions.terminal_city_conflicts, dimensions.TERMINAL_CITY_CONFLICTS_SQL),
 }
 
 
