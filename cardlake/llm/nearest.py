@@ -26,8 +26,8 @@ from cardlake.llm.store import stored
 
 #: Vectors per block.
 BLOCK = 16_384
-#: Vectors that a range holds at least, for each result asked for; a small table is a single range.
-PER_RESULT = 20
+#: Vectors that a range holds at least, for each result asked for.
+PER_RESULT = 10
 
 
 def hilbert_keys(grid: np.ndarray, bits: int) -> np.ndarray:
@@ -88,14 +88,16 @@ class Curves:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: F.Column, k: int, orders: int = 16, ranges: int = 24, sample: int = 5_000
+    vectors: DataFrame, is_query: F.Column, k: int, orders: int = 20, ranges: int = 60, sample: int = 5_000
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id, rank, vec_id, score`` (Euclidean distance).
 
     ``vectors`` has ``vec_id`` and ``vector``; queries are its rows for which
     ``is_query`` holds, and a query is never its own result. Ties go to the
     smaller ``vec_id``. The curves are fitted to at most ``sample`` rows
-    of each number of components and cut into at most ``ranges`` ranges.
+    of each number of components and cut into at most ``ranges`` ranges. A query
+    meets three ranges of each order; a table too small for ranges that make
+    this cheaper than comparing all vectors is a single range.
 
     Vectors that are null, empty, zero, or hold null or non-finite components
     take no part, and a query meets vectors of its own number of components only.
@@ -114,7 +116,8 @@ def nearest_neighbours(
     for width, count in widths:
         alike = usable.where(F.size("vector") == width)
         sampled = alike.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow()
-        curves[width] = Curves(matrix(sampled["vector"]), orders, max(1, min(ranges, count // (PER_RESULT * k))))
+        parts = min(ranges, count // (PER_RESULT * k))
+        curves[width] = Curves(matrix(sampled["vector"]), *((orders, parts) if parts >= 3 * orders else (1, 1)))
 
     def placed(reach: int):
         """Rows in their range of every order, and in ``reach`` ranges on both sides."""

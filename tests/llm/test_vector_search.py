@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake.llm import nearest, top_products
 from cardlake.llm.nearest import hilbert_keys, nearest_neighbours
 from cardlake.llm.top_products import highest_products
 
@@ -38,16 +39,21 @@ def _whole(v):
 
 
 @pytest.mark.parametrize("n", [8, 900])
-def test_highest_products_match_all_pairs(spark, n):
+def test_highest_products_match_all_pairs(spark, monkeypatch, n):
+    monkeypatch.setattr(top_products, "QUERIES", 50)
     vectors = _vectors(max(n, 80), 3)[-n:]
     got = highest_products(spark.createDataFrame(_rows(vectors), SCHEMA), F.col("vec_id") % 7 == 0, 5).collect()
     want = _best(vectors, 7, 5, lambda a, b: int(a @ b), False, _whole)
     assert sorted(map(tuple, got)) == sorted(want)
 
 
-def test_nearest_neighbours_find_most_and_measure_exactly(spark):
+@pytest.mark.parametrize("per_part", [1_024, 7])
+def test_nearest_neighbours_find_most_and_measure_exactly(spark, monkeypatch, per_part):
+    monkeypatch.setattr(nearest, "PER_RESULT", 2)  # so that this small table has ranges
+    monkeypatch.setattr(nearest, "QUERIES", per_part)
     vectors = _vectors(1500, 5)
-    got = nearest_neighbours(spark.createDataFrame(_rows(vectors), SCHEMA), F.col("vec_id") % 10 == 0, 10).collect()
+    table = spark.createDataFrame(_rows(vectors), SCHEMA)
+    got = nearest_neighbours(table, F.col("vec_id") % 10 == 0, 10, orders=16, ranges=48).collect()
     want = _best(vectors, 10, 10, lambda a, b: float(np.linalg.norm(a - b)), True, lambda v: _whole(v) and any(v))
     assert len(got) == len(want)
     assert len({(r[0], r[2]) for r in got} & {(r[0], r[2]) for r in want}) >= 0.9 * len(want)
