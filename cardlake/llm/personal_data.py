@@ -112,9 +112,14 @@ def identifiers(text: str) -> list[tuple[str, int, int, bool]]:
         ends += [*range(at + 1, start + 1), *[end] * len(new)]
         at = end
     found = [(*x, True) for x in plain]
+    # Both lists are in order and without overlap within a kind, so one pass over each will do.
+    known = {kind: [x[1:] for x in plain if x[0] == kind] for kind in KINDS}
+    passed = dict.fromkeys(KINDS, 0)
     for kind, a, b in plain_identifiers("".join(pieces).translate(_ALIKE_TABLE)):
         a, b = starts[a], ends[b - 1]
-        if not any(k == kind and a < y and x < b for k, x, y in plain):
+        while passed[kind] < len(known[kind]) and known[kind][passed[kind]][1] <= a:
+            passed[kind] += 1
+        if passed[kind] == len(known[kind]) or known[kind][passed[kind]][0] >= b:
             found.append((kind, a, b, False))
     return sorted(found, key=lambda x: (KINDS.index(x[0]), x[1]))
 

@@ -150,3 +150,10 @@ def test_quality_of_held_out_texts(spark):
     assert got[200]["score"] == got[201]["score"] and 0 <= got[200]["score"] <= 1
     untrained = train_quality_model(spark.createDataFrame([], "doc_id long, text string, label int"))
     assert [r["score"] for r in score_quality(spark.createDataFrame(odd[:2], SCHEMA), untrained).collect()] == [0.5, 0.5]
+
+
+def test_disguised_identifiers_among_many_plain_ones():
+    text = "10.0.0.1 a " * 300 + "jo [at] example dot com " + "10.0.0.2 b " * 300 + "1０.0.0.3"  # made up; a full-width digit at the end
+    found = identifiers(text)
+    assert [text[a:b] for kind, a, b, plain in found if not plain] == ["jo [at] example dot com", "1０.0.0.3"]
+    assert sum(plain for *_, plain in found) == 600
