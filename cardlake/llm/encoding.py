@@ -4,7 +4,8 @@ Byte-level BPE never merges across certain places of a text: in front of
 white space that follows other characters, and between a letter and ASCII
 punctuation. Cutting there gives short pieces whose ids simply concatenate to
 the ids of the whole text. Words repeat, so each worker encodes a piece once
-and remembers its ids. Texts with unusual white space are encoded whole.
+and remembers its ids. Texts with unusual white space, or with a token that was
+added to the vocabulary, are encoded whole.
 """
 
 from __future__ import annotations
@@ -40,8 +41,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
+        # Text that spells an added token, such as <|endoftext|>, gets that token's id.
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -66,7 +69,7 @@ class Encoder:
         cut: list[list[str] | None] = []
         new: dict[str, None] = {}
         for text in texts:
-            if text and not text.isascii() and _OTHER_SPACE.search(text):
+            if text and (self._added.search(text) or (not text.isascii() and _OTHER_SPACE.search(text))):
                 cut.append(None)
                 continue
             pieces = _PIECE.findall(text or "")

@@ -12,10 +12,9 @@ from cardlake.llm.token_files import EliasFano, read_token_files, write_token_fi
 
 PATH = tokenizer_file("byte_bpe_50k.json")
 WHOLE = Tokenizer.from_file(PATH)
-WHOLE.encode_special_tokens = True
 # Made-up rows with odd white space, special-token strings, nulls and repeats.
 TEXTS = [
-    "It's  a test,\n\n  isn't it?  \n", "", None, "<|endoftext|> x", "a  b　　c", "naïve café… ok.yes 'll",
+    "It's  a test,\n\n  isn't it?  \n", "", None, "hello <|endoftext|> x", "a  b　　c", "naïve café… ok.yes 'll",
     "12 345  6,7\t\t8", "same", "same", "x" * 5000, " \n ", "日本語 テキスト。 абв", "word " * 3000,
 ]
 ROWS = [(i if i != 4 else None, t, "left", 7) for i, t in enumerate(TEXTS)] + [(3, "again", None, None)]
