@@ -25,10 +25,13 @@ def stored_table(spark: SparkSession, path: str, schema: StructType | str | None
 
     With its ``schema`` given, Spark need not open a file to find it.
     """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
     try:
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as missing:
-        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if missing.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a folder without a file
             return None
         raise
 

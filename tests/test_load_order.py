@@ -70,14 +70,14 @@ def test_an_unreadable_table_is_an_error(spark, tmp_path):
     (tmp_path / "facts").mkdir()
     (tmp_path / "facts" / "part-0.parquet").write_text("not a table")
     wh = Warehouse(spark, str(tmp_path))
-    assert wh.read("blacklist") is None
+    assert wh.blacklist() is None
     with pytest.raises(Exception, match="part-0|footer|Parquet"):
-        wh.read("facts").count()
+        wh.facts().count()
 
 
-def test_a_days_rows_are_found_by_file_name(spark, renewed, capsys):
+def test_a_days_rows_are_found_by_file_name(spark, tiny, capsys):
     for feed in ("transactions", "terminals", "passport_blacklist"):
-        day_feeds(spark, renewed, day(1))[feed].explain("formatted")
+        day_feeds(spark, tiny, day(1))[feed].explain("formatted")
         assert "EqualTo(file_name," in capsys.readouterr().out.split("PushedFilters")[1]
 
 
