@@ -8,12 +8,17 @@ updates or removes a stored row, so replaying a batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions import nulls_last_key
 from cardlake.schemas import FACT_COLUMNS
 
+#: Ranges of ids that a batch is looked up by, at most.
+MOST_RANGES = 64
+
 
 def first_arrival_facts(typed_lines: DataFrame) -> DataFrame:
     """One fact per ``trans_id``: the line from the earliest business date.
@@ -46,14 +51,32 @@ def first_arrival_facts(typed_lines: DataFrame) -> DataFrame:
     )
 
 
+def in_ranges_of(batch: DataFrame, key: str) -> Column:
+    """Whether a text ``key`` lies where ``batch`` has keys: between the least and the greatest with the same first character.
+
+    Values outside can't be among the batch's. The ranges are literals, so a
+    Parquet scan skips the row groups and pages that hold none of them. The batch
+    is read once for this. Keys with more than ``MOST_RANGES`` different first
+    characters make a single range.
+    """
+    ends = F.min(key).alias("least"), F.max(key).alias("greatest")
+    some = batch.where(F.col(key).isNotNull())
+    ranges = some.groupBy(F.substring(key, 1, 1)).agg(*ends).limit(MOST_RANGES + 1).collect()
+    if len(ranges) > MOST_RANGES:
+        ranges = some.agg(*ends).select(F.lit(None), "least", "greatest").collect()
+    return reduce(Column.__or__, [F.col(key).between(r["least"], r["greatest"]) for r in ranges], F.lit(False))
+
+
 def new_facts(typed_batch: DataFrame, stored_facts: DataFrame | None) -> DataFrame:
-    """Facts of a batch whose ``trans_id`` is not stored yet (append-only load)."""
+    """Facts of a batch whose ``trans_id`` is not stored yet (append-only load).
+
+    Of the stored ids only those in the ranges of the batch's are read.
+    """
     batch = first_arrival_facts(typed_batch)
     if stored_facts is None:
         return batch
-    return batch.join(stored_facts.select("trans_id"), "trans_id", "left_anti").select(
-        *FACT_COLUMNS
-    )
+    stored_ids = stored_facts.select("trans_id").where(in_ranges_of(typed_batch, "trans_id"))
+    return batch.join(stored_ids, "trans_id", "left_anti").select(*FACT_COLUMNS)
 
 
 def first_listings(blacklist_rows: DataFrame) -> DataFrame:

@@ -55,10 +55,11 @@ def store_staging(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 
 
 def store_facts(typed: DataFrame, path: str, afresh: bool = False) -> DataFrame:
-    """Add the first arrival of each transaction id not stored yet, by transaction day."""
+    """Add the first arrival of each transaction id not stored yet, by transaction day and in files sorted by id."""
     stored = None if afresh else stored_table(typed.sparkSession, path)
     new = facts_ops.new_facts(typed, stored).select(*FACT_COLUMNS)
-    return _write(_gathered(new.withColumn("trans_day", F.to_date("trans_date")), "trans_day"), path, afresh, "trans_day")
+    gathered = _gathered(new.withColumn("trans_day", F.to_date("trans_date")), "trans_day")
+    return _write(gathered.sortWithinPartitions("trans_day", "trans_id"), path, afresh, "trans_day")
 
 
 def store_listings(rows: DataFrame, path: str, afresh: bool = False) -> DataFrame:
