@@ -106,9 +106,8 @@ def fraud_report_recheck(spark: SparkSession, folder: str) -> DataFrame:
         "trans_id", "trans_date", "valid_to", "passport_valid_to", F.col("passport_num").alias("passport_now")
     )
     listed = inputs.blacklist.select(F.col("passport_num").alias("passport_now"), F.lit(True).alias("_listed"))
-    sequences = fraud.city_hop(fraud.facts_with_city(inputs.facts, inputs.terminals), inputs.owners).unionByName(
-        fraud.amount_probing(inputs.facts, inputs.owners)
-    ).select("event_type", "trans_id", F.lit(True).alias("_sequence"))
+    hits = fraud.sequence_hits(fraud.facts_with_city(inputs.facts, inputs.terminals))
+    sequences = hits.select("event_type", "trans_id", F.lit(True).alias("_sequence"))
     judged = report.join(owned, "trans_id", "left").join(listed, "passport_now", "left").join(sequences, ["event_type", "trans_id"], "left")
     holds = (
         F.when(F.col("event_type") == "1", expired("passport_valid_to", "trans_date") | F.col("_listed").isNotNull())
