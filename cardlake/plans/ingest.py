@@ -138,10 +138,12 @@ HAVING count(DISTINCT file_name) > 1 OR variants.n > count(DISTINCT file_name)
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per transaction file: lines, distinct lines and exact repeats."""
-    lines = Inputs(spark, folder).lines
-    per_file = lines.groupBy("file_name", "business_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(F.struct(*TXN_COLUMNS)).alias("distinct_lines"),
+    line = ["file_name", "business_date", *TXN_COLUMNS]
+    # Most lines are distinct: dealt out first, each task gathers only its share of them, not all of a large file part.
+    copies = Inputs(spark, folder).lines.select(*line).repartition(*line).groupBy(*line).count()
+    per_file = copies.groupBy("file_name", "business_date").agg(
+        F.sum("count").alias("lines"),
+        F.count(F.lit(1)).alias("distinct_lines"),
     )
     return per_file.withColumn("extra_lines", F.col("lines") - F.col("distinct_lines"))
 

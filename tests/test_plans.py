@@ -29,3 +29,9 @@ def test_no_cartesian_products_or_python_rows(spark, tiny, query):
     plan = _plan(query(spark, tiny))
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert node not in plan, node
+
+
+def test_repeated_lines_are_dealt_out_before_they_are_gathered(spark, tiny):
+    plan = _plan(ingest.repeated_lines(spark, tiny))
+    tree = plan[: plan.index("\n(1) ")]  # the scan comes last
+    assert tree.rindex("Exchange") > tree.rindex("HashAggregate")
