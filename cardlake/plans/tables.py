@@ -18,6 +18,8 @@ from cardlake.operators import staging
 from cardlake.schemas import FACT_COLUMNS, REPORT_COLUMNS, TXN_COLUMNS
 
 STAGING_COLUMNS = ["trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal", "business_date"]
+#: Parts that the staged lines of one date can be split into.
+DATE_SHARES = 32
 
 
 def stored_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
@@ -50,7 +52,11 @@ def _gathered(rows: DataFrame, by: str) -> DataFrame:
 def store_staging(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Check transaction lines and store them by business date; returns the valid ones, typed, and the others with a reason."""
     checked = staging.with_validation(lines).select(*TXN_COLUMNS, "file_name", "business_date", "trans_date", "reason")
-    kept = _write(checked, path, True, "business_date")
+    # The writer sorts a task's rows by date in memory. A large file often holds one date only, so each date is dealt out in
+    # shares: Spark joins small ones and leaves no task with more than it can hold.
+    shares = checked.withColumn("_share", F.pmod(F.hash("trans_id", "transaction_date"), F.lit(DATE_SHARES)))
+    gathered = shares.hint("rebalance", F.col("business_date"), F.col("_share")).drop("_share")
+    kept = _write(gathered, path, True, "business_date")
     return staging.typed(kept).select(*STAGING_COLUMNS), kept.where("reason is not null").drop("trans_date")
 
 

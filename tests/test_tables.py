@@ -32,6 +32,15 @@ def test_staging_keeps_every_line(inputs, tmp_path):
         assert valid.count() + invalid.count() == inputs.lines.count()
 
 
+def test_staging_deals_a_date_out_to_several_tasks(spark, inputs, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # few rows would be joined again
+    try:
+        tables.store_staging(inputs.lines.coalesce(1), str(tmp_path / "staging"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "staging" / "business_date=2022-06-03").glob("*.parquet"))) > 1
+
+
 @pytest.mark.parametrize("name", list(hist.DIMENSIONS))
 def test_stored_history_of_each_date(spark, odd, inputs, tmp_path, name):
     dim = hist.DIMENSIONS[name]
