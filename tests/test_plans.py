@@ -5,7 +5,9 @@ import io
 
 import pytest
 
+from cardlake.operators import facts
 from cardlake.plans import dimensions, fraud, ingest
+from cardlake.plans.inputs import Inputs
 
 
 def _plan(df) -> str:
@@ -35,3 +37,9 @@ def test_repeated_lines_are_dealt_out_before_they_are_gathered(spark, tiny):
     plan = _plan(ingest.repeated_lines(spark, tiny))
     tree = plan[: plan.index("\n(1) ")]  # the scan comes last
     assert tree.rindex("Exchange") > tree.rindex("HashAggregate")
+
+
+def test_facts_are_dealt_out_before_they_are_sorted(spark, tiny):
+    plan = _plan(facts.first_arrival_facts(Inputs(spark, tiny).typed))
+    tree = plan[: plan.index("\n(1) ")]  # the scan comes last
+    assert tree.rindex("Exchange") > tree.rindex("SortAggregate")
