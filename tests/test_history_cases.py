@@ -110,3 +110,11 @@ def test_empty_snapshot_deletes_nothing(spark):
         hist.build_history(first, hist.ACCOUNTS, "extract_date"), first.limit(0).drop("extract_date"), hist.ACCOUNTS, D2
     )
     assert [(r[3], r[4], r[5]) for r in after.collect()] == [(c, END, "N")]
+
+
+def test_stamp_later_than_a_restoration_counts_the_day_after(spark):
+    c, u, d4 = dt.datetime(2020, 1, 1), _m(D3, 3600), dt.date(2022, 6, 4)
+    rows = [("A2", None, "C2", c, None, d) for d in (D1, D2, D3, d4)]
+    rows += [("A1", None, "C1", c, None, D1), ("A1", None, "C1", c, u, D3), ("A1", None, "C3", c, u, d4)]
+    got = [r for r in _both(spark, _accounts(spark, rows), hist.ACCOUNTS, "extract_date") if r[0] == "A1"]
+    assert [(r[2], r[4], r[5]) for r in got][-2:] == [("C1", u, "N"), ("C3", END, "N")]
