@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import seconds_between
 from cardlake.operators import fraud
 from cardlake.operators.asof import expired, owner_at
-from cardlake.plans.fraud import fraud_report
+from cardlake.plans.fraud import fraud_report, stored_report
 from cardlake.plans.inputs import Inputs
 from cardlake.schemas import REPORT_COLUMNS
 
@@ -99,15 +99,14 @@ def compromise_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_report_recheck(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows that all data loaded by now refutes, or ties to another passport."""
-    inputs = Inputs(spark, folder).materialize("facts", "owners")
-    report = fraud_report(spark, folder)
+    inputs = Inputs(spark, folder).materialize("typed", "facts", "owners")
+    report = stored_report(inputs)
     facts = inputs.facts.join(report.select("trans_id").distinct(), "trans_id", "left_semi")
     owned = owner_at(facts, inputs.owners).select(
         "trans_id", "trans_date", "valid_to", "passport_valid_to", F.col("passport_num").alias("passport_now")
     )
     listed = inputs.blacklist.select(F.col("passport_num").alias("passport_now"), F.lit(True).alias("_listed"))
-    hits = fraud.sequence_hits(fraud.facts_with_city(inputs.facts, inputs.terminals))
-    sequences = hits.select("event_type", "trans_id", F.lit(True).alias("_sequence"))
+    sequences = fraud.sequence_hits(inputs.judged).withColumn("_sequence", F.lit(True))
     judged = report.join(owned, "trans_id", "left").join(listed, "passport_now", "left").join(sequences, ["event_type", "trans_id"], "left")
     holds = (
         F.when(F.col("event_type") == "1", expired("passport_valid_to", "trans_date") | F.col("_listed").isNotNull())

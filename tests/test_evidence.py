@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from cardlake.operators import facts as facts_ops
 from cardlake.plans import evidence, fraud, ingest
 from tests.compare import assert_same_rows
 from tests.small_feeds import account, card, client, day, payment, write_feeds
@@ -83,3 +84,12 @@ def test_recheck_of_a_renewed_passport(spark, tmp_path):
     )
     rows = evidence.fraud_report_recheck(spark, feeds).collect()
     assert [(r["trans_id"], r["passport"], r["finding"], r["passport_now"]) for r in rows] == [("1", "1111 000001", "refuted", "2222 000002")]
+
+
+@pytest.mark.parametrize("query", [evidence.fraud_report_recheck])
+def test_report_and_evidence_share_the_facts(spark, listed_late, monkeypatch, query):
+    built = []
+    build = facts_ops.first_arrival_facts
+    monkeypatch.setattr(facts_ops, "first_arrival_facts", lambda lines: built.append(1) or build(lines))
+    query(spark, listed_late).collect()
+    assert len(built) == 1
