@@ -65,8 +65,9 @@ def document_hit_evidence(spark: SparkSession, folder: str) -> DataFrame:
 
 def terminal_fraud_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per terminal: transactions, how many are reported, their amount and their share."""
-    flagged = fraud_report(spark, folder).select("trans_id").distinct().withColumn("_flagged", F.lit(True))
-    facts = Inputs(spark, folder).facts.join(flagged, "trans_id", "left")
+    inputs = Inputs(spark, folder).materialize("typed", "facts")
+    flagged = stored_report(inputs).select("trans_id").distinct().withColumn("_flagged", F.lit(True))
+    facts = inputs.facts.join(flagged, "trans_id", "left")
     amount = F.when(F.col("_flagged") & (F.col("oper_result") == fraud.SUCCESS), F.col("amt"))
     rates = facts.groupBy("terminal").agg(
         F.count("*").alias("transactions"),
