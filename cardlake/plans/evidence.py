@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import seconds_between
 from cardlake.operators import fraud
 from cardlake.operators.asof import expired, owner_at
-from cardlake.plans.fraud import fraud_report, stored_report
+from cardlake.plans.fraud import stored_report
 from cardlake.plans.inputs import Inputs
 from cardlake.schemas import REPORT_COLUMNS
 
@@ -82,8 +82,9 @@ def compromise_points(spark: SparkSession, folder: str) -> DataFrame:
 
     Card fraud means hits of types 3 and 4; the other types concern the client's documents.
     """
-    facts = Inputs(spark, folder).facts.select("trans_id", "card_num", "trans_date", "terminal")
-    hits = fraud_report(spark, folder).where(F.col("event_type").isin("3", "4")).select("trans_id").distinct()
+    inputs = Inputs(spark, folder).materialize("typed", "facts")
+    facts = inputs.facts.select("trans_id", "card_num", "trans_date", "terminal")
+    hits = stored_report(inputs).where(F.col("event_type").isin("3", "4")).select("trans_id").distinct()
     begins = facts.join(hits, "trans_id").where("card_num is not null").groupBy("card_num").agg(F.min("trans_date").alias("begins"))
     exposed = F.when(seconds_between("trans_date", "begins") > EXPOSURE_GAP_SECONDS, F.col("trans_date"))
     # One row per terminal and card first, so that no terminal's cards are gathered to be counted.

@@ -86,7 +86,7 @@ def test_recheck_of_a_renewed_passport(spark, tmp_path):
     assert [(r["trans_id"], r["passport"], r["finding"], r["passport_now"]) for r in rows] == [("1", "1111 000001", "refuted", "2222 000002")]
 
 
-@pytest.mark.parametrize("query", [evidence.fraud_report_recheck, evidence.terminal_fraud_rates])
+@pytest.mark.parametrize("query", [evidence.fraud_report_recheck, evidence.terminal_fraud_rates, evidence.compromise_points])
 def test_report_and_evidence_share_the_facts(spark, listed_late, monkeypatch, query):
     built = []
     build = facts_ops.first_arrival_facts
