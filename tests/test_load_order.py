@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlake.operators import history as hist
 from cardlake.plans import fraud, ingest, legacy
-from cardlake.plans.warehouse import Warehouse, day_feeds
+from cardlake.plans.warehouse import Warehouse, day_feeds, deliveries
 from cardlake.sources.text_files import read_transaction_files
 from tests import brute
 from tests.compare import assert_same_rows
@@ -81,6 +81,16 @@ def test_a_days_rows_are_found_by_file_name(spark, tiny, capsys):
         assert "EqualTo(file_name," in capsys.readouterr().out.split("PushedFilters")[1]
 
 
+def test_files_listed_once_bring_the_same_rows(spark, tiny):
+    delivered = deliveries(spark, tiny).collect()
+    assert len(delivered) == len(set(delivered))
+    searched, listed = day_feeds(spark, tiny, day(3)), day_feeds(spark, tiny, day(3), delivered=delivered)
+    for feed in searched:
+        assert_same_rows(listed[feed].collect(), searched[feed].collect(), feed)
+    assert listed["transactions"].count() > 0
+    assert day_feeds(spark, tiny, day(3), delivered=[])["transactions"].count() == 0  # the feeds are not searched again
+
+
 def test_times_and_amounts_must_match_exactly(spark, tmp_path):
     times = ["2022-06-01 10:15:59", "2022-06-01 10:15:60", "2022-06-01 10:15:00\n"]
     feeds = write_feeds(spark, tmp_path, txn_feed=[payment(1, str(i), t, "12\n") for i, t in enumerate(times)])
